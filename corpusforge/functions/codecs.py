@@ -20,7 +20,8 @@ from pyspark.sql.functions import pandas_udf
 # Standard base64 (A-Z a-z 0-9 + /): whole groups of four, then an optional last
 # group of two or three characters whose '=' padding may be left out but, when
 # present, must complete the group.  White space or any other character fails.
-STRICT_BASE64 = r"^(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?$"
+# \A and \z anchor at the very ends; $ would also match before a final line break.
+STRICT_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z"
 
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"

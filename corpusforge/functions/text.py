@@ -23,7 +23,7 @@ WHITESPACE_CLASS = (
 _BREAK = rf"\r\n|[{LINE_BREAK_CLASS}]"
 _ENDS_WITHOUT_BREAK = rf"[^{LINE_BREAK_CLASS}]\z"
 _TOKEN = rf"[^{WHITESPACE_CLASS}]+"
-_STRIP = rf"^[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+$"
+_STRIP = rf"\A[{WHITESPACE_CLASS}]+|[{WHITESPACE_CLASS}]+\z"
 
 
 def _col(c: str | Column) -> Column:
