@@ -18,7 +18,7 @@ from corpusforge.operators import catalog as cat_ops
 from corpusforge.operators import gate, repo
 from corpusforge.operators.components import repo_blob_components as _components
 from corpusforge.plans import reports
-from corpusforge.plans.build import build_corpus as _build, corpus_frames, ingest_report_frame
+from corpusforge.plans.build import assemble_corpus, build_corpus as _build, corpus_frames, ingest_report_frame
 from corpusforge.plans.catalog_ingest import ingest_catalog as _ingest_catalog
 from corpusforge.plans.export import export_languages as _export, export_report as _export_report
 from corpusforge.plans.repo_ingest import ingest_repo_tables as _ingest_repo
@@ -251,7 +251,11 @@ def build_catalog_corpus(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _built_corpus(spark: SparkSession, root: str) -> DataFrame:
-    return build_corpus(spark, root)
+    """The rows a default build writes, without writing them."""
+    cat, rep = corpus_frames(
+        read_catalog(spark, root), read_blob_store(spark, root), read_repo_tables(spark, root), DEFAULT_LANGUAGES, CONFIG
+    )
+    return assemble_corpus(cat, rep, spark, CONFIG)
 
 
 def ingest_report(spark: SparkSession, root: str) -> DataFrame:

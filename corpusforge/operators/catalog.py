@@ -17,6 +17,7 @@ from corpusforge.functions.codecs import gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
 from corpusforge.operators.gate import WHITESPACE, with_gate
+from corpusforge.operators.partitioning import spread
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_COLUMNS, PROJECTED_CATALOG_COLUMNS
 from corpusforge.session import ship_package
 
@@ -79,7 +80,7 @@ def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokeniz
     store is one-to-one, so no key can skew it.
     """
     ship_package(keys.sparkSession)
-    store = blob_store.select("blob_id", "payload")
+    store = spread(blob_store.select("blob_id", "payload"), "blob_id")
     opened = (
         keys.join(store, on="blob_id", how="left")
         .select(

@@ -17,6 +17,7 @@ from corpusforge.config import HOST_URL, SOURCE_REPO_TABLES, CorpusConfig
 from corpusforge.functions.licensing import license_list, license_type
 from corpusforge.functions.paths import language_of, path_extension
 from corpusforge.operators.gate import with_gate
+from corpusforge.operators.partitioning import spread
 from corpusforge.operators.repo import (
     decode_content,
     dedup_by_blob,
@@ -38,7 +39,7 @@ def repo_outcomes(tables: RepoTables, cfg: CorpusConfig = CorpusConfig()) -> Dat
     """
     kept = filter_path_suffix(dedup_by_blob(tables.files), cfg.repo_extension_list, cfg.suffix_ignore_case)
     blobs = filter_text_blobs(tables.contents.select("id", "content", "binary", "size"), cfg.limits.max_blob_size)
-    joined = join_contents(kept, blobs.select("id", "content"))
+    joined = join_contents(kept, spread(blobs.select("id", "content"), "id"))
     derived = joined.withColumn("extension", path_extension("path")).withColumn(
         "language", language_of("extension", cfg.repo_language_map())
     )
