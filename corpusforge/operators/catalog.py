@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.config import CATALOG_EXTENSIONS, HOST_URL, SOURCE_CATALOG, Limits
-from corpusforge.functions.codecs import gunzip, open_blob
+from corpusforge.functions.codecs import decode_with_charset, gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
 from corpusforge.operators.gate import WHITESPACE, with_gate
@@ -70,6 +70,18 @@ def fetch_blobs(rows: DataFrame, blob_store: DataFrame) -> DataFrame:
     )
 
 
+def decode_content(rows: DataFrame, raw_col: str = "raw", encoding_col: str = "src_encoding",
+                   out_col: str = "content") -> DataFrame:
+    """Strictly decode each row's bytes with the row's own charset; NULL on any failure."""
+    ship_package(rows.sparkSession)
+    return rows.withColumn(out_col, decode_with_charset(F.col(raw_col), F.col(encoding_col)))
+
+
+def with_commit_date(rows: DataFrame, ts_col: str = "committer_date", out_col: str = "commit_date") -> DataFrame:
+    """Add the ISO-8601 text of the commit time (microseconds only when not zero)."""
+    return rows.withColumn(out_col, iso_commit_date(ts_col))
+
+
 def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokenizer: str = WHITESPACE) -> DataFrame:
     """Open and gate each distinct ``(blob_id, src_encoding)`` once.
 

@@ -121,6 +121,11 @@ def decode_content(
     return df.withColumn(text_col, text).withColumn(ok_col, F.col(text_col).isNotNull())
 
 
+def decode_base64_content(df: DataFrame, content_col: str = "content", charset: str = LATIN_1) -> DataFrame:
+    """Decode base64 content read as ``charset`` into ``text``; ``ok`` is false when it fails."""
+    return decode_content(df, content_col, "base64", charset, "text", "ok")
+
+
 def with_license_type(
     df: DataFrame, permissive_keys: Iterable[str], license_col: str = "license", exact_only: bool = False
 ) -> DataFrame:

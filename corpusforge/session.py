@@ -32,17 +32,13 @@ def build_session(app_name: str = "corpusforge", master: str | None = None, extr
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    When the session names none (a local run or a test), a fresh folder is
-    made and set as the checkpoint folder, so later calls share it.
+    When the session names none (a local run), a fresh local folder is made
+    and set as the checkpoint folder, so later calls share it.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        current = spark.sparkContext.getCheckpointDir()
-        root = current
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
         root = tempfile.mkdtemp(prefix="corpusforge-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if root and not spark.sparkContext.getCheckpointDir():
+    if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
 

@@ -151,6 +151,12 @@ def write_jsonl_partitioned(df: DataFrame, root: str, column: str, values: Itera
     return counts
 
 
+def write_jsonl_by_language(df: DataFrame, root: str, languages: Iterable[str] | None = None,
+                            column: str = "language") -> dict:
+    """One JSONL output per language under ``root``, replacing only the languages written."""
+    return write_jsonl_partitioned(df, root, column, languages)
+
+
 def read_jsonl_partitioned(spark: SparkSession, root: str, schema: T.StructType, column: str) -> DataFrame:
     """Read every partition written by :func:`write_jsonl_partitioned`, with ``column`` restored."""
     full = T.StructType([f for f in schema.fields if f.name != column] + [T.StructField(column, T.StringType())])
