@@ -193,7 +193,7 @@ def _opened_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = read_catalog(spark, root).withColumn("requested_language", F.col("language"))
     keys = rows.select("blob_id", "src_encoding").distinct()
     objects = cat_ops.open_objects(keys, read_blob_store(spark, root), CONFIG.limits, CONFIG.tokenizer)
-    return rows.join(objects, ["blob_id", "src_encoding"], "inner")
+    return cat_ops.join_on_object(rows, objects)
 
 
 def decode_blob_content(spark: SparkSession, root: str) -> DataFrame:
@@ -204,7 +204,7 @@ def decode_blob_content(spark: SparkSession, root: str) -> DataFrame:
         "blob_id", "src_encoding", cat_ops.open_blob(F.col("payload"), F.col("src_encoding")).content.alias("content")
     )
     cat_ops.ship_package(spark)
-    return rows.join(opened, ["blob_id", "src_encoding"], "inner").select("blob_id", "src_encoding", "content")
+    return cat_ops.join_on_object(rows, opened).select("blob_id", "src_encoding", "content")
 
 
 def project_catalog(spark: SparkSession, root: str) -> DataFrame:

@@ -106,6 +106,19 @@ def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokeniz
     return with_gate(opened, "content", limits, tokenizer)
 
 
+def join_on_object(rows: DataFrame, objects: DataFrame) -> DataFrame:
+    """Attach per-object outcomes to catalog rows on ``(blob_id, src_encoding)``.
+
+    The keys compare NULL-safely, so a row with a missing charset still
+    meets its (unreadable) object instead of silently disappearing.  A blob
+    named by very many rows makes this join skewed on the row side; adaptive
+    execution splits that partition and repeats the single object row.
+    """
+    o = objects.withColumnRenamed("blob_id", "_o_blob_id").withColumnRenamed("src_encoding", "_o_src_encoding")
+    cond = rows["blob_id"].eqNullSafe(o["_o_blob_id"]) & rows["src_encoding"].eqNullSafe(o["_o_src_encoding"])
+    return rows.join(o, cond, "inner").drop("_o_blob_id", "_o_src_encoding")
+
+
 def catalog_outcomes(
     rows: DataFrame,
     blob_store: DataFrame,
@@ -130,7 +143,7 @@ def catalog_outcomes(
         bad = checked.where(~F.col("_ext_ok")).drop("_ext_ok")
     keys = ok.select("blob_id", "src_encoding").distinct()
     objects = open_objects(keys, blob_store, limits, tokenizer)
-    tagged = ok.join(objects, on=["blob_id", "src_encoding"], how="inner")
+    tagged = join_on_object(ok, objects)
     if bad is None:
         return tagged
     rejected = bad.select(

@@ -177,3 +177,23 @@ def catalog_rows(root, languages=("COBOL", "REXX", "RPGLE")):
                          "https://github.com", "stack", tokens, r["revision_id"], commit_text(r["committer_date"]),
                          r["branch_name"]))
     return rows
+
+
+def projected(r, content):
+    return (content, tuple(r["detected_licenses"]) if r["detected_licenses"] is not None else None,
+            r["license_type"], "https://github.com", r["repo_name"], r["path"], r["language"], r["extension"],
+            r["branch_name"], r["revision_id"], commit_text(r["committer_date"]))
+
+
+def opened_catalog(root):
+    store = {b["blob_id"]: b["payload"] for b in table(root, "blob_store")}
+    out = []
+    for r in table(root, "file_catalog"):
+        payload = store.get(r["blob_id"])
+        raw = gunzip(payload)
+        out.append((r, payload is not None, raw, decode(raw, r["src_encoding"])))
+    return out
+
+
+def corpus(root, keys):
+    return catalog_rows(root) + repo_rows(root, keys)
