@@ -20,9 +20,11 @@ from pyspark.sql.functions import pandas_udf
 # Standard base64 (A-Z a-z 0-9 + /): whole groups of four, then an optional last
 # group of two or three characters whose '=' padding may be left out but, when
 # present, must complete the group.  White space or any other character fails.
-# \A and \z anchor at the very ends; $ would also match before a final line break.
-STRICT_BASE64 = r"\A(?:[A-Za-z0-9+/]{4})*(?:[A-Za-z0-9+/]{2}(?:==)?|[A-Za-z0-9+/]{3}=?)?\z"
-
+# Written as one flat character-class test plus length rules, which Java checks
+# in a single pass without backtracking, however long the text:
+#   no padding  -> the length is not 1 modulo 4;
+#   padding     -> at most two '=' and the whole length is a multiple of 4.
+BASE64_CHARS = r"\A[A-Za-z0-9+/]*={0,2}\z"
 LATIN_1 = "ISO-8859-1"
 UTF_8 = "UTF-8"
 
@@ -34,7 +36,9 @@ def _col(c: str | Column) -> Column:
 def base64_bytes(text: str | Column) -> Column:
     """Bytes of strict standard base64 text; NULL when the text is not valid."""
     t = _col(text)
-    return F.when(t.rlike(STRICT_BASE64), F.try_to_binary(t, F.lit("base64")))
+    n = F.length(t)
+    valid = t.rlike(BASE64_CHARS) & F.when(t.endswith("="), n % 4 == 0).otherwise(n % 4 != 1)
+    return F.when(valid, F.try_to_binary(t, F.lit("base64")))
 
 
 def decode_bytes(data: str | Column, charset: str = LATIN_1) -> Column:

@@ -17,6 +17,7 @@ from corpusforge.config import DEFAULT_EXPORT_LANGUAGES, DEFAULT_LANGUAGES, Corp
 from corpusforge.operators import catalog as cat_ops
 from corpusforge.operators import gate, repo
 from corpusforge.operators.components import repo_blob_components as _components
+from corpusforge.operators.partitioning import spread_keys
 from corpusforge.plans import reports
 from corpusforge.plans.build import assemble_corpus, build_corpus as _build, corpus_frames, ingest_report_frame
 from corpusforge.plans.catalog_ingest import ingest_catalog as _ingest_catalog
@@ -191,7 +192,7 @@ def fetch_blobs(spark: SparkSession, root: str) -> DataFrame:
 
 def _opened_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = read_catalog(spark, root).withColumn("requested_language", F.col("language"))
-    keys = rows.select("blob_id", "src_encoding").distinct()
+    keys = spread_keys(rows.select("blob_id", "src_encoding").distinct(), "blob_id")
     objects = cat_ops.open_objects(keys, read_blob_store(spark, root), CONFIG.limits, CONFIG.tokenizer)
     return cat_ops.join_on_object(rows, objects)
 
@@ -199,7 +200,7 @@ def _opened_rows(spark: SparkSession, root: str) -> DataFrame:
 def decode_blob_content(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog row's object decoded in the row's own charset."""
     rows = read_catalog(spark, root).select("blob_id", "src_encoding")
-    keys = rows.distinct()
+    keys = spread_keys(rows.distinct(), "blob_id")
     opened = keys.join(read_blob_store(spark, root), "blob_id", "left").select(
         "blob_id", "src_encoding", cat_ops.open_blob(F.col("payload"), F.col("src_encoding")).content.alias("content")
     )

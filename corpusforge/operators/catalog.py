@@ -17,7 +17,7 @@ from corpusforge.functions.codecs import decode_with_charset, gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
 from corpusforge.operators.gate import WHITESPACE, with_gate
-from corpusforge.operators.partitioning import spread
+from corpusforge.operators.partitioning import spread, spread_keys
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_COLUMNS, PROJECTED_CATALOG_COLUMNS
 from corpusforge.session import ship_package
 
@@ -141,7 +141,7 @@ def catalog_outcomes(
         checked = with_extension_check(rows, allow_lists, "_ext_ok")
         ok = checked.where(F.col("_ext_ok")).drop("_ext_ok")
         bad = checked.where(~F.col("_ext_ok")).drop("_ext_ok")
-    keys = ok.select("blob_id", "src_encoding").distinct()
+    keys = spread_keys(ok.select("blob_id", "src_encoding").distinct(), "blob_id")
     objects = open_objects(keys, blob_store, limits, tokenizer)
     tagged = join_on_object(ok, objects)
     if bad is None:

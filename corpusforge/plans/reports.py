@@ -18,6 +18,7 @@ from corpusforge.functions.codecs import open_blob
 from corpusforge.functions.licensing import license_type
 from corpusforge.functions.paths import ascii_lower, extension_allowed, has_suffix, normalized_extension
 from corpusforge.functions.text import line_count
+from corpusforge.operators.partitioning import spread_keys
 from corpusforge.operators.repo import dedup_by_blob
 from corpusforge.schema import CORPUS_COLUMNS
 from corpusforge.session import ship_package
@@ -115,14 +116,16 @@ def encoding_failure_report(catalog: DataFrame, blob_store: DataFrame) -> DataFr
     """
     ship_package(catalog.sparkSession)
     rows = catalog.select("blob_id", "src_encoding")
-    keys = rows.distinct()
+    keys = spread_keys(rows.distinct(), "blob_id")
     opened = keys.join(blob_store.select("blob_id", "payload"), "blob_id", "left").select(
         "blob_id",
         "src_encoding",
         F.col("payload").isNotNull().alias("found"),
         open_blob(F.col("payload"), F.col("src_encoding")).alias("b"),
     ).select("blob_id", "src_encoding", "found", "b.unzipped", F.col("b.content").isNotNull().alias("readable"))
-    tagged = rows.join(opened, ["blob_id", "src_encoding"], "inner")
+    from corpusforge.operators.catalog import join_on_object
+
+    tagged = join_on_object(rows, opened)
     return tagged.groupBy("src_encoding").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),
         F.count_if(~F.col("found")).cast("bigint").alias("missing"),
