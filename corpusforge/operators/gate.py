@@ -37,12 +37,14 @@ def _subword_counter(path: str):
     def count_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tok = _load_tokenizer(path)
         for texts in batches:
-            out = pd.Series(pd.NA, index=texts.index, dtype="Int64")
-            present = texts.notna()
-            if present.any():
-                enc = tok.encode_batch(texts[present].tolist(), add_special_tokens=False)
-                out[present] = [len(e.ids) for e in enc]
-            yield out
+            values = texts.tolist()
+            present = [i for i, t in enumerate(values) if t is not None]
+            counts: list = [None] * len(values)
+            if present:
+                enc = tok.encode_batch([values[i] for i in present], add_special_tokens=False)
+                for i, e in zip(present, enc):
+                    counts[i] = len(e.ids)
+            yield pd.Series(counts, dtype="Int64")
 
     return count_tokens
 
