@@ -20,6 +20,7 @@ from corpusforge.operators.components import repo_blob_components as _components
 from corpusforge.operators.partitioning import spread_keys
 from corpusforge.plans import reports
 from corpusforge.plans.build import assemble_corpus, build_corpus as _build, corpus_frames, ingest_report_frame
+from corpusforge.plans.build import corpus_counts as _corpus_counts
 from corpusforge.plans.catalog_ingest import ingest_catalog as _ingest_catalog
 from corpusforge.plans.export import export_languages as _export, export_report as _export_report
 from corpusforge.plans.repo_ingest import ingest_repo_tables as _ingest_repo
@@ -268,12 +269,8 @@ def ingest_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def corpus_counts(spark: SparkSession, root: str) -> DataFrame:
-    """Rows each input added to the built corpus, and the total."""
-    result = _build(
-        spark, work_path(spark, "corpus"), read_catalog(spark, root), read_blob_store(spark, root),
-        read_repo_tables(spark, root), DEFAULT_LANGUAGES, CONFIG,
-    )
-    return result.counts
+    """Rows each input added to the default build, and the total."""
+    return _corpus_counts(_built_corpus(spark, root), DEFAULT_LANGUAGES, include_repo_tables=True)
 
 
 def export_languages(spark: SparkSession, root: str) -> DataFrame:

@@ -12,7 +12,7 @@ skew handling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from corpusforge.session import checkpoint_root
@@ -23,22 +23,19 @@ def repo_blob_components(files: DataFrame, max_rounds: int = 1000) -> DataFrame:
     spark = files.sparkSession
     checkpoint_root(spark)
     edges = files.select("repo_name", "id").distinct().checkpoint()
-    labels = edges.select("repo_name").distinct().withColumn("family", F.col("repo_name")).checkpoint()
+    labels = edges.select("repo_name").distinct().withColumn("family", F.col("repo_name"))
     for _ in range(max_rounds):
         per_blob = edges.join(labels, "repo_name").groupBy("id").agg(F.min("family").alias("blob_family"))
         per_repo = edges.join(per_blob, "id").groupBy("repo_name").agg(F.min("blob_family").alias("reached"))
-        step = (
-            labels.join(per_repo, "repo_name", "left")
-            .select(
-                "repo_name",
-                F.least(F.col("family"), F.coalesce(F.col("reached"), F.col("family"))).alias("family"),
-                (F.coalesce(F.col("reached"), F.col("family")) < F.col("family")).alias("changed"),
-            )
-            .checkpoint()
+        reached = F.coalesce(F.col("reached"), F.col("family"))
+        step = labels.join(per_repo, "repo_name", "left").select(
+            "repo_name", F.least(F.col("family"), reached).alias("family"), (reached < F.col("family")).alias("changed")
         )
-        moved = step.where("changed").limit(1).count()
+        # The number of labels that moved is gathered while the round is written.
+        progress = Observation("family_round")
+        step = step.observe(progress, F.count_if(F.col("changed")).alias("moved")).checkpoint()
         labels = step.select("repo_name", "family")
-        if moved == 0:
+        if progress.get["moved"] == 0:
             break
     else:
         raise RuntimeError(f"repository families did not settle in {max_rounds} rounds")
