@@ -24,7 +24,7 @@ from corpusforge.plans.build import corpus_counts as _corpus_counts
 from corpusforge.plans.catalog_ingest import ingest_catalog as _ingest_catalog
 from corpusforge.plans.export import export_languages as _export, export_report as _export_report
 from corpusforge.plans.repo_ingest import ingest_repo_tables as _ingest_repo
-from corpusforge.schema import CORPUS_SCHEMA
+from corpusforge.schema import CORPUS_SCHEMA, PROJECTED_CATALOG_COLUMNS
 from corpusforge.session import work_path
 from corpusforge.sources import jsonl, published
 from corpusforge.sources.tables import read_blob_store, read_catalog, read_repo_tables, read_table
@@ -211,8 +211,6 @@ def decode_blob_content(spark: SparkSession, root: str) -> DataFrame:
 
 def project_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog row mapped to the eleven projected fields (content may be NULL)."""
-    from corpusforge.schema import PROJECTED_CATALOG_COLUMNS
-
     return cat_ops.project_catalog(_opened_rows(spark, root)).select(*PROJECTED_CATALOG_COLUMNS)
 
 

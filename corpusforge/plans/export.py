@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from corpusforge.config import DEFAULT_EXPORT_LANGUAGES, CorpusConfig
 from corpusforge.operators.catalog import catalog_outcomes, project_catalog, scan_catalog
-from corpusforge.schema import REJECT_REASONS
+from corpusforge.schema import CATALOG_COLUMNS, REJECT_REASONS
 from corpusforge.sources.jsonl import read_jsonl_partitioned, write_jsonl_partitioned
 
 EXPORT_SCHEMA = T.StructType([
@@ -93,6 +93,4 @@ def export_report(catalog: DataFrame, blob_store: DataFrame, cfg: CorpusConfig =
 
 def scan_all_languages(catalog: DataFrame) -> DataFrame:
     """Every catalog row, requested under its own language."""
-    from corpusforge.schema import CATALOG_COLUMNS
-
     return catalog.select(*CATALOG_COLUMNS).withColumn("requested_language", F.col("language"))

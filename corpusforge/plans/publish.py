@@ -18,7 +18,8 @@ from corpusforge.sources.jsonl import read_jsonl
 from corpusforge.sources.published import read_published, read_published_or_empty, write_published
 
 
-def _strip_nullability(dt: T.DataType) -> str:
+def _type_text(dt: T.DataType) -> str:
+    """A type as text, without nullability."""
     return dt.simpleString()
 
 
@@ -30,9 +31,9 @@ def check_compatible(existing: T.StructType, new: T.StructType) -> None:
     """
     old = {f.name: f.dataType for f in existing.fields}
     conflicts = [
-        f"{f.name}: published {_strip_nullability(old[f.name])}, new {_strip_nullability(f.dataType)}"
+        f"{f.name}: published {_type_text(old[f.name])}, new {_type_text(f.dataType)}"
         for f in new.fields
-        if f.name in old and _strip_nullability(old[f.name]) != _strip_nullability(f.dataType)
+        if f.name in old and _type_text(old[f.name]) != _type_text(f.dataType)
     ]
     if conflicts:
         raise TypeError("conflicting column types: " + "; ".join(conflicts))

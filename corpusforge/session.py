@@ -8,13 +8,15 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every corpus job relies on.  Arrow batches are bounded in rows
-# because a single file can approach a few megabytes of text.
+# Settings every corpus job relies on.  Arrow batches sent to Python are bounded
+# in bytes as well as rows, because one stored object can be many megabytes and
+# the catalog sets no size limit.
 JOB_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "512",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2048",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "64m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -57,11 +59,6 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def local_or_uri(path: str) -> str:
-    """An absolute local path stays as it is; anything with a scheme is returned unchanged."""
-    return path if "://" in path else os.path.abspath(path)
-
-
 _SHIPPED: set[str] = set()
 
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from corpusforge.config import DEFAULT_LANGUAGES, CorpusConfig
 from corpusforge.plans.catalog_ingest import ingest_catalog
-from corpusforge.schema import CATALOG_COLUMNS
+from corpusforge.schema import CATALOG_COLUMNS, CORPUS_SCHEMA
 
 BATCH_COLUMN = "batch_id"
 
@@ -82,8 +82,6 @@ def start_catalog_ingest(
 
 def read_ingest_output(spark: SparkSession, output: str) -> DataFrame:
     """Everything the streaming ingest has appended, without the batch column."""
-    from corpusforge.schema import CORPUS_SCHEMA
-
     schema = T.StructType(CORPUS_SCHEMA.fields + [T.StructField(BATCH_COLUMN, T.LongType())])
     return spark.read.schema(schema).parquet(output).drop(BATCH_COLUMN)
 
