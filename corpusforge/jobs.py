@@ -202,10 +202,7 @@ def decode_blob_content(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog row's object decoded in the row's own charset."""
     rows = read_catalog(spark, root).select("blob_id", "src_encoding")
     keys = spread_keys(rows.distinct(), "blob_id")
-    opened = keys.join(read_blob_store(spark, root), "blob_id", "left").select(
-        "blob_id", "src_encoding", cat_ops.open_blob(F.col("payload"), F.col("src_encoding")).content.alias("content")
-    )
-    cat_ops.ship_package(spark)
+    opened = cat_ops.open_keys(keys, read_blob_store(spark, root)).select("blob_id", "src_encoding", "content")
     return cat_ops.join_on_object(rows, opened).select("blob_id", "src_encoding", "content")
 
 

@@ -62,12 +62,16 @@ def fetch_blobs(rows: DataFrame, blob_store: DataFrame) -> DataFrame:
     """Attach ``raw``: the uncompressed object named by each row's ``blob_id``.
 
     A missing object or a payload that is not one complete gzip stream gives
-    NULL and never stops the job.  Only objects some row names are read.
+    NULL and never stops the job.  Only objects some row names are read, and
+    each is uncompressed once however many rows name it.
     """
     ship_package(rows.sparkSession)
-    return rows.join(blob_store.select("blob_id", "payload"), on="blob_id", how="left").select(
-        *[F.col(c) for c in rows.columns], gunzip(F.col("payload")).alias("raw")
+    ids = spread_keys(rows.select("blob_id").distinct(), "blob_id")
+    store = spread(blob_store.select("blob_id", "payload"), "blob_id")
+    raw = ids.join(store, "blob_id", "inner").select(
+        F.col("blob_id").alias("_raw_blob_id"), gunzip(F.col("payload")).alias("raw")
     )
+    return rows.join(raw, rows["blob_id"] == raw["_raw_blob_id"], "left").drop("_raw_blob_id")
 
 
 def decode_content(rows: DataFrame, raw_col: str = "raw", encoding_col: str = "src_encoding",
@@ -82,28 +86,54 @@ def with_commit_date(rows: DataFrame, ts_col: str = "committer_date", out_col: s
     return rows.withColumn(out_col, iso_commit_date(ts_col))
 
 
-def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokenizer: str = WHITESPACE) -> DataFrame:
-    """Open and gate each distinct ``(blob_id, src_encoding)`` once.
+def open_keys(keys: DataFrame, blob_store: DataFrame) -> DataFrame:
+    """Fetch and decode the object of each distinct ``(blob_id, src_encoding)`` key.
 
-    Returns one row per key with ``found`` (the store has the object),
-    ``unzipped``, ``content`` and the gate's ``num_lines``, ``num_tokens`` and
-    ``reject_reason``.  Deduplicating keys first means a blob named by many
-    catalog rows is fetched, decoded and tokenized once, and the join with the
-    store is one-to-one, so no key can skew it.
+    Returns one row per key with ``found`` (the store holds the object),
+    ``unzipped`` (it is one complete gzip stream) and ``content`` (the strict
+    decoding, or NULL).  The store is met with an inner join, so a short key
+    list -- a micro-batch of a stream, say -- can be broadcast against a large
+    store instead of shuffling it.  The payloads then return to the keys on
+    ``blob_id``, the partitioning both sides already share, and are decoded
+    last: a Python step hides its input's partitioning from the planner, so
+    nothing is joined after it.
     """
     ship_package(keys.sparkSession)
     store = spread(blob_store.select("blob_id", "payload"), "blob_id")
-    opened = (
-        keys.join(store, on="blob_id", how="left")
-        .select(
-            "blob_id",
-            "src_encoding",
-            F.col("payload").isNotNull().alias("found"),
-            open_blob(F.col("payload"), F.col("src_encoding")).alias("_blob"),
-        )
-        .select("blob_id", "src_encoding", "found", "_blob.unzipped", "_blob.content")
+    fetched = keys.join(store, "blob_id", "inner").select("blob_id", "src_encoding", "payload")
+    # The key side is renamed so that names stay unambiguous in this self-join.
+    k = keys.select(F.col("blob_id").alias("_k_blob_id"), F.col("src_encoding").alias("_k_src_encoding"))
+    # NULL-safe charset test written so that it stays a residual condition: blob_id
+    # remains the only join key.
+    same_charset = F.coalesce(
+        F.col("_k_src_encoding") == F.col("src_encoding"),
+        F.col("_k_src_encoding").isNull() & F.col("src_encoding").isNull(),
     )
-    return with_gate(opened, "content", limits, tokenizer)
+    joined = k.join(fetched, (F.col("_k_blob_id") == F.col("blob_id")) & same_charset, "left")
+    return joined.select(
+        F.col("_k_blob_id").alias("blob_id"),
+        F.col("_k_src_encoding").alias("src_encoding"),
+        F.col("blob_id").isNotNull().alias("found"),
+        open_blob(F.col("payload"), F.col("_k_src_encoding")).alias("_blob"),
+    ).select(
+        "blob_id",
+        "src_encoding",
+        "found",
+        F.coalesce(F.col("_blob.unzipped"), F.lit(False)).alias("unzipped"),
+        F.col("_blob.content").alias("content"),
+    )
+
+
+def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokenizer: str = WHITESPACE) -> DataFrame:
+    """Open and gate each distinct ``(blob_id, src_encoding)`` once.
+
+    Returns one row per key with ``found``, ``unzipped``, ``content`` and the
+    gate's ``num_lines``, ``num_tokens`` and ``reject_reason``.  Deduplicating
+    keys first means a blob named by many catalog rows is fetched, decoded
+    and tokenized once, and the store join is one-to-one, so no key can skew
+    it.
+    """
+    return with_gate(open_keys(keys, blob_store), "content", limits, tokenizer)
 
 
 def join_on_object(rows: DataFrame, objects: DataFrame) -> DataFrame:

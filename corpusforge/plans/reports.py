@@ -14,16 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from corpusforge.config import CATALOG_EXTENSIONS, REPO_EXTENSIONS, SOURCE_CATALOG, SOURCE_REPO_TABLES
-from corpusforge.functions.codecs import open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.licensing import license_type
 from corpusforge.functions.paths import ascii_lower, extension_allowed, has_suffix, normalized_extension
 from corpusforge.functions.text import line_count
-from corpusforge.operators.catalog import join_on_object
+from corpusforge.operators.catalog import join_on_object, open_keys
 from corpusforge.operators.partitioning import spread_keys
 from corpusforge.operators.repo import dedup_by_blob
 from corpusforge.schema import CORPUS_COLUMNS
-from corpusforge.session import ship_package
 
 _REPO_EXTS = tuple(e for exts in REPO_EXTENSIONS.values() for e in exts)
 
@@ -116,15 +114,11 @@ def encoding_failure_report(catalog: DataFrame, blob_store: DataFrame) -> DataFr
     Each distinct ``(blob_id, src_encoding)`` is opened once and the outcome
     joined back to the catalog rows, so repeated rows count every time.
     """
-    ship_package(catalog.sparkSession)
     rows = catalog.select("blob_id", "src_encoding")
     keys = spread_keys(rows.distinct(), "blob_id")
-    opened = keys.join(blob_store.select("blob_id", "payload"), "blob_id", "left").select(
-        "blob_id",
-        "src_encoding",
-        F.col("payload").isNotNull().alias("found"),
-        open_blob(F.col("payload"), F.col("src_encoding")).alias("b"),
-    ).select("blob_id", "src_encoding", "found", "b.unzipped", F.col("b.content").isNotNull().alias("readable"))
+    opened = open_keys(keys, blob_store).select(
+        "blob_id", "src_encoding", "found", "unzipped", F.col("content").isNotNull().alias("readable")
+    )
     tagged = join_on_object(rows, opened)
     return tagged.groupBy("src_encoding").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_rows"),

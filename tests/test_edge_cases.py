@@ -7,7 +7,6 @@ import datetime
 import gzip
 
 import pytest
-from pyspark.sql import functions as F
 
 from corpusforge.config import CorpusConfig, Limits, load_permissive_licenses
 from corpusforge.functions.codecs import base64_text, open_blob

@@ -8,7 +8,6 @@ import re
 
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from corpusforge.functions.codecs import base64_text
 from corpusforge.functions.text import line_count, strip_whitespace, whitespace_token_count
