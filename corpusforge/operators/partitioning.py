@@ -14,10 +14,12 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     single task.  Partitioning on the join key lets a later sort-merge join
     reuse the partitioning.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    spark = df.sparkSession
+    target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target, *keys)
+    # The shuffle partition count, so that later joins on the same key line up.
+    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
 def spread_keys(keys: DataFrame, *cols: str) -> DataFrame:

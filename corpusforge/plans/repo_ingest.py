@@ -1,11 +1,11 @@
 """Turn a repository export into corpus rows.
 
-Plan, in this order: keep one file per blob (greatest path), keep paths with
-a mainframe suffix, attach the blob row (not binary, under the size limit),
-decode and gate the text once per blob, then attach license rows (which may
-repeat a file) and label the license.  Deduplication runs before the suffix
-test on purpose: a blob whose greatest path is not a mainframe file is not
-taken from another of its paths.  No Python runs in this plan.
+Plan: keep one file per blob (greatest path), keep paths with a mainframe
+suffix, attach license rows (which may repeat a file), decode and gate each
+kept blob's text once (not binary, under the size limit), join the texts to
+the files and label the license.  Deduplication runs before the suffix test
+on purpose: a blob whose greatest path is not a mainframe file is not taken
+from another of its paths.  No Python runs in this plan.
 """
 
 from __future__ import annotations
@@ -30,26 +30,42 @@ from corpusforge.schema import CORPUS_COLUMNS
 from corpusforge.sources.tables import RepoTables
 
 
+def repo_texts(tables: RepoTables, kept_ids: DataFrame, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
+    """Decoded and gated text of every kept blob id, one row per id.
+
+    Only text blobs (not binary, under the size limit) that some kept file
+    names are decoded.  Returns ``id``, ``text``, ``num_lines``,
+    ``num_tokens`` and ``_gate_reason``.
+    """
+    blobs = filter_text_blobs(tables.contents.select("id", "content", "binary", "size"), cfg.limits.max_blob_size)
+    named = spread(blobs.select("id", "content"), "id").join(kept_ids, "id", "left_semi")
+    decoded = decode_content(named, "content", cfg.repo_content_format, cfg.repo_charset, "text", "decoded")
+    return with_gate(decoded.select("id", "text"), "text", cfg.limits, cfg.tokenizer, "_gate_reason")
+
+
 def repo_outcomes(tables: RepoTables, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """Rows that reach the extension test, with decoded text, counts and ``reject_reason``.
 
     One row per deduplicated, suffix-matching, text blob file and license row
     of its repository.  ``reject_reason`` is ``bad_extension``,
     ``unreadable``, ``empty``, ``line_count``, ``token_count`` or NULL (kept).
+
+    License rows meet the file metadata, not the text; each text is decoded
+    and gated once per blob id and joined last, on ``id``, where the texts
+    are already partitioned.  So content crosses the network once, however
+    large the license table.
     """
     kept = filter_path_suffix(dedup_by_blob(tables.files), cfg.repo_extension_list, cfg.suffix_ignore_case)
-    blobs = filter_text_blobs(tables.contents.select("id", "content", "binary", "size"), cfg.limits.max_blob_size)
-    joined = join_contents(kept, spread(blobs.select("id", "content"), "id"))
+    texts = repo_texts(tables, kept.select("id"), cfg)
+    licensed = join_licenses(kept, tables.licenses)
+    joined = join_contents(licensed, texts)
     derived = joined.withColumn("extension", path_extension("path")).withColumn(
         "language", language_of("extension", cfg.repo_language_map())
     )
-    decoded = decode_content(derived, "content", cfg.repo_content_format, cfg.repo_charset, "text", "decoded")
-    gated = with_gate(decoded, "text", cfg.limits, cfg.tokenizer, "_gate_reason")
     ext_ok = F.col("extension").isin(list(cfg.repo_extension_list))
-    tagged = gated.withColumn(
+    return derived.withColumn(
         "reject_reason", F.when(~ext_ok, F.lit("bad_extension")).otherwise(F.col("_gate_reason"))
-    ).drop("_gate_reason", "content", "decoded")
-    return join_licenses(tagged, tables.licenses)
+    ).drop("_gate_reason")
 
 
 def normalize_repo_rows(rows: DataFrame, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
