@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from corpusforge.config import CATALOG_EXTENSIONS, REPO_EXTENSIONS, SOURCE_CATALOG, SOURCE_REPO_TABLES
 from corpusforge.functions.dates import iso_commit_date
+from corpusforge.functions.json_lines import json_object_keys_strict
 from corpusforge.functions.licensing import license_type
 from corpusforge.functions.paths import ascii_lower, extension_allowed, has_suffix, normalized_extension
 from corpusforge.functions.text import line_count
@@ -22,6 +23,7 @@ from corpusforge.operators.catalog import join_on_object, open_keys
 from corpusforge.operators.partitioning import spread_keys
 from corpusforge.operators.repo import dedup_by_blob
 from corpusforge.schema import CORPUS_COLUMNS
+from corpusforge.session import ship_package
 
 _REPO_EXTS = tuple(e for exts in REPO_EXTENSIONS.values() for e in exts)
 
@@ -267,8 +269,9 @@ def cross_source_overlap(corpus: DataFrame) -> DataFrame:
 
 def upload_file_summary(lines: DataFrame) -> DataFrame:
     """Per upload file: lines, whether its suffix is accepted, bad lines and lines without ``source``."""
-    keys = F.json_object_keys("line")
-    is_object = F.try_parse_json("line").isNotNull() & keys.isNotNull()
+    ship_package(lines.sparkSession)
+    keys = json_object_keys_strict("line")
+    is_object = keys.isNotNull()
     return lines.groupBy("file_path").agg(
         F.count(F.lit(1)).cast("bigint").alias("n_lines"),
         F.count_if(~is_object).cast("bigint").alias("bad_lines"),

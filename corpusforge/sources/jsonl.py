@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusforge.functions.json_lines import json_object_keys_strict
 from corpusforge.schema import CORPUS_SCHEMA
-from corpusforge.session import path_exists
+from corpusforge.session import path_exists, ship_package
 
 JSONL_SUFFIX = ".jsonl"
 
@@ -42,18 +43,38 @@ def check_jsonl_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     return checked
 
 
+def require_json_objects(lines: DataFrame, line_col: str = "line", where: str = "input") -> None:
+    """Raise ``ValueError`` when some line is not exactly one JSON object.
+
+    One distributed pass that stops at the first bad line it finds.
+    """
+    ship_package(lines.sparkSession)
+    bad = lines.where(json_object_keys_strict(line_col).isNull()).limit(1).count()
+    if bad:
+        raise ValueError(f"{where} holds a line that is not one complete JSON object")
+
+
 def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: T.StructType = CORPUS_SCHEMA,
-               with_source_file: bool = False) -> DataFrame:
+               with_source_file: bool = False, validate: bool = True) -> DataFrame:
     """Read many JSONL files (or directories of JSONL parts) as one table.
 
-    Paths are checked first.  Keys map to columns by name; a missing key or
-    JSON null gives NULL and unknown keys are ignored.  A line that is not one
-    complete JSON object fails the read.
+    Paths are checked first, then (with ``validate``) every line must be
+    exactly one JSON object.  Keys map to columns by name; a missing key or
+    JSON null gives NULL and unknown keys are ignored.  A value of the wrong
+    type fails the read.
     """
     checked = check_jsonl_paths(spark, paths)
     if not checked:
         return spark.createDataFrame([], schema)
-    df = spark.read.schema(schema).option("mode", "FAILFAST").json(checked)
+    if validate:
+        text = spark.read.text(checked).where(F.length(F.trim(F.col("value"))) > 0)
+        require_json_objects(text, "value", "the JSONL input")
+    df = (
+        spark.read.schema(schema)
+        .option("mode", "FAILFAST")
+        .option("allowSingleQuotes", "false")
+        .json(checked)
+    )
     if with_source_file:
         df = df.withColumn("file_path_in", F.input_file_name())
     return df
@@ -64,7 +85,7 @@ def parse_jsonl_lines(lines: DataFrame, schema: T.StructType = CORPUS_SCHEMA, li
 
     ``lines`` keeps its other columns (such as the file and line number).
     """
-    parsed = F.from_json(F.col(line_col), schema, {"mode": "FAILFAST"})
+    parsed = F.from_json(F.col(line_col), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
     others = [F.col(c) for c in lines.columns if c != line_col]
     return lines.select(parsed.alias("_row"), *others).select("_row.*", *others)
 
@@ -91,6 +112,7 @@ def read_jsonl_lines(lines: DataFrame, paths: Sequence[str] | None = None, schem
     else:
         chosen = lines.where(F.col(path_col).endswith(JSONL_SUFFIX))
     staged = chosen.select(F.col(path_col).alias("file_path_in"), "line_no", "line")
+    require_json_objects(staged, "line", "the JSONL input")
     return parse_jsonl_lines(staged, schema)
 
 

@@ -174,3 +174,26 @@ def test_small_components(spark):
     files = spark.createDataFrame(rows, "repo_name string, id string")
     got = {r["repo_name"]: (r["family"], r["family_size"]) for r in repo_blob_components(files).collect()}
     assert got == {"a": ("a", 3), "b": ("a", 3), "c": ("a", 3), "d": ("d", 1), "e": ("e", 1)}
+
+
+def test_upload_summary_uses_strict_json_objects(spark):
+    from corpusforge.plans.reports import upload_file_summary
+
+    # Made-up upload lines for the test, valid and broken.
+    lines = ['{"source": "stack", "content": "x"}', '{"a":1}x', "{'a':1}", '{"a":1} {"b":2}', "[1]",
+             '{"source": null}', '{"a": NaN}', '{"content": "cut']
+    df = spark.createDataFrame([("u/a.jsonl", i + 1, l) for i, l in enumerate(lines)],
+                               "file_path string, line_no bigint, line string")
+    row = upload_file_summary(df).first()
+    assert (row["n_lines"], row["accepted"], row["bad_lines"], row["no_source"]) == (8, True, 5, 1)
+
+
+def test_read_rejects_trailing_content(spark, scratch):
+    path = os.path.join(scratch, "in", "a.jsonl")
+    os.makedirs(os.path.dirname(path), exist_ok=True)
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up upload file for the test: the second line has text after its object.
+        fh.write('{"content": "x"}\n{"content": "y"} trailing\n')
+    with pytest.raises(ValueError):
+        publish_corpus(spark, [path], os.path.join(scratch, "dataset"))
+    assert read_published(spark, os.path.join(scratch, "dataset")) is None
