@@ -197,3 +197,23 @@ def opened_catalog(root):
 
 def corpus(root, keys):
     return catalog_rows(root) + repo_rows(root, keys)
+
+
+def repo_outcomes(root):
+    """Outcome of every row that reaches the extension test of the repository ingest."""
+    files, contents, lic = table(root, "repo_files"), table(root, "repo_contents"), table(root, "repo_licenses")
+    cmap = {c["id"]: c for c in contents}
+    lmap = {}
+    for row in lic:
+        lmap.setdefault(row["repo_name"], []).append(row["license"])
+    out = []
+    for f in dedup(files).values():
+        if not any(f["path"].endswith("." + e) for e in REPO_EXTS):
+            continue
+        c = cmap.get(f["id"])
+        if c is None or c["binary"] is not False or c["size"] is None or c["size"] >= 2_000_000:
+            continue
+        ext = path_ext(f["path"])
+        reason = "bad_extension" if ext not in REPO_LANG else gate(b64_text(c["content"]))[0]
+        out.extend([reason] * len(lmap.get(f["repo_name"], [None])))
+    return out

@@ -87,3 +87,12 @@ def test_export_report_sums(spark, name):
     root = data_dir(name)
     for r in jobs.export_report(spark, root).collect():
         assert r["unreadable"] + r["empty"] + r["line_count"] + r["token_count"] + r["kept"] == r["n_rows"]
+
+
+@pytest.mark.parametrize("name", TABLE_SETS)
+def test_repository_report_matches_outcomes(spark, name):
+    root = data_dir(name)
+    row = [r for r in jobs.ingest_report(spark, root).collect() if r["source"] == "bigquery"][0]
+    want = Counter(reason or "kept" for reason in model.repo_outcomes(root))
+    for k in ("kept", "bad_extension", "unreadable", "empty", "line_count", "token_count"):
+        assert row[k] == want.get(k, 0), k
