@@ -1,7 +1,7 @@
 """Turn a repository export into corpus rows.
 
-Plan: keep one file per blob (greatest path), keep paths with a mainframe
-suffix, attach license rows (which may repeat a file), decode and gate each
+Plan: keep the files of blobs that have some mainframe path, keep one file
+per blob (greatest path), keep paths with a mainframe suffix, attach license rows (which may repeat a file), decode and gate each
 kept blob's text once (not binary, under the size limit), join the texts to
 the files and label the license.  Deduplication runs before the suffix test
 on purpose: a blob whose greatest path is not a mainframe file is not taken
@@ -19,6 +19,7 @@ from corpusforge.functions.paths import language_of, path_extension
 from corpusforge.operators.gate import with_gate
 from corpusforge.operators.partitioning import spread
 from corpusforge.operators.repo import (
+    candidate_files,
     decode_content,
     dedup_by_blob,
     filter_path_suffix,
@@ -55,7 +56,8 @@ def repo_outcomes(tables: RepoTables, cfg: CorpusConfig = CorpusConfig()) -> Dat
     are already partitioned.  So content crosses the network once, however
     large the license table.
     """
-    kept = filter_path_suffix(dedup_by_blob(tables.files), cfg.repo_extension_list, cfg.suffix_ignore_case)
+    exts, fold = cfg.repo_extension_list, cfg.suffix_ignore_case
+    kept = filter_path_suffix(dedup_by_blob(candidate_files(tables.files, exts, fold)), exts, fold)
     texts = repo_texts(tables, kept.select("id"), cfg)
     licensed = join_licenses(kept, tables.licenses)
     joined = join_contents(licensed, texts)
