@@ -32,8 +32,6 @@ REPORT_SCHEMA = T.StructType([
     *[T.StructField(r, T.LongType()) for r in REJECT_REASONS],
 ])
 
-COUNTS_SCHEMA = T.StructType([T.StructField("input", T.StringType()), T.StructField("n_rows", T.LongType())])
-
 REPO_INPUT = "repo_tables"
 
 

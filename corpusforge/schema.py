@@ -28,9 +28,6 @@ PROJECTED_CATALOG_COLUMNS: tuple[str, ...] = (
     "language", "extension", "branch", "revision_id", "commit_date",
 )
 
-# The per-language export record: the projected catalog row plus its token count.
-EXPORT_COLUMNS: tuple[str, ...] = PROJECTED_CATALOG_COLUMNS + ("num_tokens",)
-
 # Catalog columns a build reads; everything else in the catalog is pruned.
 CATALOG_COLUMNS: tuple[str, ...] = (
     "blob_id", "src_encoding", "detected_licenses", "license_type", "repo_name", "path",
