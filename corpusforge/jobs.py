@@ -411,6 +411,11 @@ def cross_source_overlap(spark: SparkSession, root: str) -> DataFrame:
     return reports.cross_source_overlap(_built_corpus(spark, root))
 
 
+def catalog_license_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Catalog rows per language, delivered license label and the rule's label."""
+    return reports.catalog_license_agreement(read_catalog(spark, root), CONFIG.permissive_licenses)
+
+
 def upload_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per upload file: lines, accepted suffix, bad lines, lines without ``source``."""
     return reports.upload_file_summary(read_table(spark, root, "jsonl_uploads"))

@@ -284,3 +284,22 @@ def commit_dates(catalog: DataFrame) -> DataFrame:
     return catalog.groupBy("blob_id").agg(F.any_value("committer_date").alias("committer_date")).select(
         "blob_id", iso_commit_date("committer_date").alias("commit_date")
     )
+
+
+def catalog_license_agreement(catalog: DataFrame, permissive_keys: Iterable[str]) -> DataFrame:
+    """Catalog rows per language, delivered license label and the label the license rule gives.
+
+    Catalog labels pass into the corpus unchanged, so this shows where they
+    disagree with the rule used for the repository export: a row counts as
+    permissive by the rule when any of its detected licenses is.  Repeated
+    rows count each time; a NULL delivered label forms its own group.
+    """
+    keys = sorted(permissive_keys)
+    by_rule = F.when(
+        F.exists(F.coalesce(F.col("detected_licenses"), F.array().cast("array<string>")),
+                 lambda name: license_type(name, keys) == F.lit("permissive")),
+        F.lit("permissive"),
+    ).otherwise(F.lit("no_license"))
+    return catalog.groupBy("language", "license_type", by_rule.alias("rule_type")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("n_rows")
+    )

@@ -163,3 +163,15 @@ def test_jsonl_jobs(spark, name):
     assert multiset(jobs.read_published(spark, root).collect()) == published
     assert multiset(jobs.write_corpus_jsonl(spark, root).collect()) == published
     assert multiset(jobs.write_jsonl_by_language(spark, root).collect()) == published
+
+
+@pytest.mark.parametrize("name", SETS)
+def test_catalog_license_agreement(spark, name):
+    root = data_dir(name)
+    want = Counter()
+    for r in model.table(root, "file_catalog"):
+        names = r["detected_licenses"] or []
+        rule = "permissive" if any(model.license_label(n, KEYS) == "permissive" for n in names) else "no_license"
+        want[(r["language"], r["license_type"], rule)] += 1
+    got = {(r[0], r[1], r[2]): r[3] for r in jobs.catalog_license_agreement(spark, root).collect()}
+    assert got == dict(want)
