@@ -4,7 +4,11 @@ The corpus is the multiset union of each requested catalog language's rows
 and the repository rows; nothing is deduplicated within or across inputs.
 It is written as JSONL in one job, replacing earlier output.  The job also
 reports, per input, the kept rows and the rows each test rejected; those
-counts are gathered while the write runs, so the inputs are read once.
+counts are gathered while the write runs, so the inputs are read once.  The
+counters sit above the union of the tagged rows, in the write's final stage:
+Spark applies a result task's metrics once per partition, so a task retried
+after a lost executor does not count twice (counters in a shuffle-map stage
+would be re-added when that stage is recomputed).
 """
 
 from __future__ import annotations
