@@ -37,6 +37,8 @@ def read_published_or_empty(spark: SparkSession, target: str, schema: T.StructTy
 def write_published(df: DataFrame, target: str) -> None:
     """Append rows to the dataset at ``target``, creating it when absent.
 
-    Earlier files are never rewritten; only the new rows are written.
+    Earlier files are never rewritten; only the new rows are written.  Task
+    files become visible only when the whole job commits, so a failed append
+    adds nothing.
     """
-    df.write.mode("append").parquet(target)
+    df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target)
