@@ -1,4 +1,4 @@
-"""Reference SQL: DuckDB statements that state what a query returns.
+"""Expected-result SQL: DuckDB statements that state what a query returns.
 
 Each ``corpusforge/sql/<name>.sql`` file computes the result of the job of
 the same name in :mod:`corpusforge.jobs` directly from the input tables,
@@ -19,7 +19,7 @@ def _sql_list(values) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Name to SQL text of every shipped reference statement."""
+    """Name to SQL text of every shipped expected-result statement."""
     folder = resources.files("corpusforge.sql")
     # The permissive keys are shipped once, as data, and filled into the statements.
     keys = _sql_list(load_permissive_licenses())

@@ -1,4 +1,4 @@
-"""Each job with a reference statement returns the same rows as DuckDB over the same tables."""
+"""Each job with an expected-result statement returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -38,7 +38,7 @@ def duck_rows(root: str, sql: str, columns):
 
 @pytest.mark.parametrize("table_set", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_job_matches_reference_sql(spark, name, table_set):
+def test_job_matches_expected_sql(spark, name, table_set):
     root = data_dir(table_set)
     df = getattr(jobs, name)(spark, root)
     got = Counter(tuple(_norm(r[c]) for c in df.columns) for r in df.collect())
