@@ -242,21 +242,16 @@ def commit_month_counts(catalog_corpus: DataFrame) -> DataFrame:
 def cross_source_overlap(corpus: DataFrame) -> DataFrame:
     """Texts that reach the corpus from both sources, compared exactly.
 
-    Candidate texts are found by grouping a 256-bit digest, which moves only
-    32 bytes per row; only rows whose digest occurs in both sources are then
-    grouped by their full text, so the exact comparison sees few rows.
+    One pass over the corpus, grouped by the full text: the corpus is usually
+    computed from the raw inputs, so reading it twice (for instance to find
+    candidates by digest first) would repeat every fetch and decode.  Partial
+    aggregation collapses repeated texts before the shuffle, so a text held
+    by very many rows moves once per input partition.
     """
-    rows = corpus.select("source", "content", F.sha2("content", 256).alias("digest"))
     stack = F.col("source") == F.lit(SOURCE_CATALOG)
     repo = F.col("source") == F.lit(SOURCE_REPO_TABLES)
-    shared_digests = (
-        rows.groupBy("digest").agg(F.count_if(stack).alias("s"), F.count_if(repo).alias("b"))
-        .where((F.col("s") > 0) & (F.col("b") > 0))
-        .select("digest")
-    )
     per_text = (
-        rows.join(shared_digests, "digest", "left_semi")
-        .groupBy("content")
+        corpus.groupBy("content")
         .agg(F.count_if(stack).alias("s"), F.count_if(repo).alias("b"))
         .where((F.col("s") > 0) & (F.col("b") > 0))
     )
