@@ -198,3 +198,15 @@ def test_commit_date(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert got == ["2024-01-01T00:00:00", "2024-01-01T00:00:00.500000", "2024-03-10T02:30:00",
                    "2019-05-06T07:08:09.000123", None]
+
+
+def test_repository_content_formats(spark):
+    from corpusforge.operators.repo import decode_content
+
+    df = spark.createDataFrame([("plain text\n",), ("w6k=",), (None,)], "content string")
+    plain = [r["text"] for r in decode_content(df, content_format="plain").collect()]
+    assert plain == ["plain text\n", "w6k=", None]
+    utf8 = [(r["text"], r["ok"]) for r in decode_content(df, charset="UTF-8").collect()]
+    assert utf8 == [(None, False), ("é", True), (None, False)]
+    with pytest.raises(ValueError):
+        decode_content(df, content_format="hex")
