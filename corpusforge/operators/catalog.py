@@ -155,6 +155,7 @@ def catalog_outcomes(
     limits: Limits = Limits(),
     tokenizer: str = WHITESPACE,
     allow_lists: Mapping[str, tuple[str, ...]] | None = CATALOG_EXTENSIONS,
+    broadcast_keys: bool = False,
 ) -> DataFrame:
     """Every scanned row with its content, counts and first failing test.
 
@@ -163,6 +164,10 @@ def catalog_outcomes(
     tested before any blob is fetched; ``allow_lists=None`` skips that test.
     Filtering the result on ``reject_reason IS NULL`` prunes the rejected
     branch and pushes the test into the per-object side of the join.
+
+    ``broadcast_keys`` is for callers whose rows have a known size bound,
+    such as a stream micro-batch: the key list is then broadcast and the
+    store is only scanned, never shuffled.
     """
     if allow_lists is None:
         ok = rows
@@ -171,7 +176,8 @@ def catalog_outcomes(
         checked = with_extension_check(rows, allow_lists, "_ext_ok")
         ok = checked.where(F.col("_ext_ok")).drop("_ext_ok")
         bad = checked.where(~F.col("_ext_ok")).drop("_ext_ok")
-    keys = spread_keys(ok.select("blob_id", "src_encoding").distinct(), "blob_id")
+    distinct_keys = ok.select("blob_id", "src_encoding").distinct()
+    keys = F.broadcast(distinct_keys) if broadcast_keys else spread_keys(distinct_keys, "blob_id")
     objects = open_objects(keys, blob_store, limits, tokenizer)
     tagged = join_on_object(ok, objects)
     if bad is None:
