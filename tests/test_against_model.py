@@ -96,3 +96,15 @@ def test_repository_report_matches_outcomes(spark, name):
     want = Counter(reason or "kept" for reason in model.repo_outcomes(root))
     for k in ("kept", "bad_extension", "unreadable", "empty", "line_count", "token_count"):
         assert row[k] == want.get(k, 0), k
+
+
+@pytest.mark.parametrize("name", TABLE_SETS)
+def test_build_catalog_corpus_round_trip(spark, name):
+    root = data_dir(name)
+    got = multiset(jobs.build_catalog_corpus(spark, root).collect(), CORPUS_COLUMNS)
+    assert got == Counter(model.catalog_rows(root))
+    counts = {r["input"]: r["n_rows"] for r in jobs.corpus_counts(spark, root).collect()}
+    want = Counter(r[3] for r in model.catalog_rows(root))
+    for lang in ("COBOL", "REXX", "RPGLE"):
+        assert counts[lang] == want.get(lang, 0)
+    assert counts["repo_tables"] == len(model.repo_rows(root, load_permissive_licenses()))
