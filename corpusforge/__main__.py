@@ -1,6 +1,7 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m corpusforge``.
 
     python -m corpusforge build   --tables DIR --output DIR [--languages COBOL REXX RPGLE] [--no-repo-tables]
+                                  [--max-unreadable 0.05]
     python -m corpusforge export  --tables DIR --output DIR [--languages REXX]
     python -m corpusforge publish --target DIR FILE.jsonl [FILE.jsonl ...]
 
@@ -26,6 +27,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--languages", nargs="*", default=list(DEFAULT_LANGUAGES))
     b.add_argument("--no-repo-tables", action="store_true")
     b.add_argument("--tokenizer", default="whitespace", help="'whitespace' or a tokenizer.json path")
+    b.add_argument("--max-unreadable", type=float, default=None,
+                   help="fail when more than this share of fetched catalog rows is unreadable")
     e = sub.add_parser("export", help="write one JSONL output per catalog language")
     e.add_argument("--tables", required=True)
     e.add_argument("--output", required=True)
@@ -54,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
         result = build_corpus(
             spark, args.output, read_catalog(spark, args.tables), read_blob_store(spark, args.tables),
             None if args.no_repo_tables else read_repo_tables(spark, args.tables), args.languages,
-            CorpusConfig(tokenizer=args.tokenizer),
+            CorpusConfig(tokenizer=args.tokenizer, max_unreadable_fraction=args.max_unreadable),
         )
         _print_rows(result.report)
         _print_rows(result.counts)

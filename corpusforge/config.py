@@ -70,6 +70,8 @@ class CorpusConfig:
     ``tokenizer.json`` file for a subword tokenizer (runs in Arrow batches).
     ``repo_content_format`` says whether repository content is ``"base64"`` or
     ``"plain"`` text, and ``repo_charset`` how its bytes are read.
+    ``max_unreadable_fraction`` turns a mostly unreadable catalog into an
+    error instead of a silently small corpus.
     """
 
     catalog_extensions: Mapping[str, tuple[str, ...]] = CATALOG_EXTENSIONS
@@ -82,6 +84,9 @@ class CorpusConfig:
     repo_charset: str = "ISO-8859-1"
     suffix_ignore_case: bool = False
     license_exact_only: bool = False
+    # When set, a build fails if more than this share of the catalog rows whose
+    # object was fetched turn out unreadable (such as when the store cannot be read).
+    max_unreadable_fraction: float | None = None
 
     @property
     def repo_extension_list(self) -> tuple[str, ...]:

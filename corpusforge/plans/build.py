@@ -99,6 +99,30 @@ def corpus_counts(corpus: DataFrame, languages: Iterable[str], include_repo_tabl
     return rows.unionByName(total)
 
 
+class UnreadableCatalogError(RuntimeError):
+    """Too many catalog objects could not be read; the corpus would be silently small."""
+
+
+def check_unreadable(report_rows: list[tuple], max_fraction: float | None) -> None:
+    """Fail when the unreadable share of fetched catalog rows exceeds ``max_fraction``.
+
+    Rows rejected for their extension were never fetched and do not count.
+    """
+    if max_fraction is None:
+        return
+    idx = {name: i for i, name in enumerate(REPORT_SCHEMA.fieldNames())}
+    fetched = unreadable = 0
+    for row in report_rows:
+        if row[idx["source"]] != SOURCE_CATALOG:
+            continue
+        unreadable += row[idx["unreadable"]]
+        fetched += sum(row[idx[c]] for c in ("kept", "unreadable", "empty", "line_count", "token_count"))
+    if fetched and unreadable / fetched > max_fraction:
+        raise UnreadableCatalogError(
+            f"{unreadable} of {fetched} fetched catalog rows were unreadable (limit {max_fraction:.1%})"
+        )
+
+
 @dataclass
 class BuildResult:
     """What a build leaves behind: the written corpus and its two reports."""
@@ -171,6 +195,7 @@ def build_corpus(
     if repo_obs is not None:
         got = repo_obs.get
         rows.append((SOURCE_REPO_TABLES, None, int(got["g0_kept"]), *[int(got[f"g0_{r}"]) for r in REJECT_REASONS]))
+    check_unreadable(rows, cfg.max_unreadable_fraction)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     corpus = read_corpus_jsonl(spark, output)
     return BuildResult(output, corpus, report, corpus_counts(corpus, langs, repo_tables is not None))

@@ -197,3 +197,16 @@ def test_read_rejects_trailing_content(spark, scratch):
     with pytest.raises(ValueError):
         publish_corpus(spark, [path], os.path.join(scratch, "dataset"))
     assert read_published(spark, os.path.join(scratch, "dataset")) is None
+
+
+def test_unreadable_threshold(spark, scratch):
+    from corpusforge.config import CorpusConfig
+    from corpusforge.plans.build import UnreadableCatalogError
+
+    root = data_dir("sf0.01")
+    catalog, blobs = read_catalog(spark, root), read_blob_store(spark, root)
+    empty_store = blobs.limit(0)
+    with pytest.raises(UnreadableCatalogError):
+        build_corpus(spark, scratch, catalog, empty_store, None, None, CorpusConfig(max_unreadable_fraction=0.5))
+    result = build_corpus(spark, scratch, catalog, blobs, None, None, CorpusConfig(max_unreadable_fraction=0.5))
+    assert result.corpus.count() > 0
