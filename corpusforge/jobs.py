@@ -208,7 +208,10 @@ def decode_blob_content(spark: SparkSession, root: str) -> DataFrame:
 
 def project_catalog(spark: SparkSession, root: str) -> DataFrame:
     """Every catalog row mapped to the eleven projected fields (content may be NULL)."""
-    return cat_ops.project_catalog(_opened_rows(spark, root)).select(*PROJECTED_CATALOG_COLUMNS)
+    rows = read_catalog(spark, root)
+    keys = spread_keys(rows.select("blob_id", "src_encoding").distinct(), "blob_id")
+    opened = cat_ops.open_keys(keys, read_blob_store(spark, root)).select("blob_id", "src_encoding", "content")
+    return cat_ops.project_catalog(cat_ops.join_on_object(rows, opened)).select(*PROJECTED_CATALOG_COLUMNS)
 
 
 def normalize_catalog(spark: SparkSession, root: str) -> DataFrame:
