@@ -87,6 +87,9 @@ class CorpusConfig:
     # When set, a build fails if more than this share of the catalog rows whose
     # object was fetched turn out unreadable (such as when the store cannot be read).
     max_unreadable_fraction: float | None = None
+    # Partitions for fetching and decoding stored objects; the blob store is
+    # shuffled into this many.  None uses spark.sql.shuffle.partitions.
+    object_partitions: int | None = None
 
     @property
     def repo_extension_list(self) -> tuple[str, ...]:

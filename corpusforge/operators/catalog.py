@@ -156,6 +156,7 @@ def catalog_outcomes(
     tokenizer: str = WHITESPACE,
     allow_lists: Mapping[str, tuple[str, ...]] | None = CATALOG_EXTENSIONS,
     broadcast_keys: bool = False,
+    object_partitions: int | None = None,
 ) -> DataFrame:
     """Every scanned row with its content, counts and first failing test.
 
@@ -177,7 +178,10 @@ def catalog_outcomes(
         ok = checked.where(F.col("_ext_ok")).drop("_ext_ok")
         bad = checked.where(~F.col("_ext_ok")).drop("_ext_ok")
     distinct_keys = ok.select("blob_id", "src_encoding").distinct()
-    keys = F.broadcast(distinct_keys) if broadcast_keys else spread_keys(distinct_keys, "blob_id")
+    if broadcast_keys:
+        keys = F.broadcast(distinct_keys)
+    else:
+        keys = spread_keys(distinct_keys, "blob_id", partitions=object_partitions)
     objects = open_objects(keys, blob_store, limits, tokenizer)
     tagged = join_on_object(ok, objects)
     if bad is None:

@@ -22,14 +22,15 @@ def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> Data
     return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def spread_keys(keys: DataFrame, *cols: str) -> DataFrame:
+def spread_keys(keys: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
     """Hash-partition a list of work keys over the configured shuffle partitions.
 
     The per-object work (gunzip, decoding, tokenizing) runs in the tasks that
     hold the keys.  A key list is small even when the objects behind it are
     large, and adaptive execution would coalesce its shuffle into very few
     tasks; an explicit partition count is kept as it is.  The partitioning
-    on ``blob_id`` is the one a sort-merge join with the store needs anyway.
+    on ``blob_id`` is the one a sort-merge join with the store needs anyway,
+    so ``partitions`` also sets how many pieces the store is shuffled into.
     """
-    n = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return keys.repartition(n, *cols)

@@ -29,7 +29,7 @@ def catalog_tagged(
     rows = scan_catalog(catalog, languages)
     return catalog_outcomes(
         rows, blob_store, cfg.limits, cfg.tokenizer, cfg.catalog_extensions if test_extension else None,
-        broadcast_keys,
+        broadcast_keys, cfg.object_partitions,
     )
 
 

@@ -39,7 +39,9 @@ EXPORT_SCHEMA = T.StructType([
 
 def export_tagged(catalog_rows: DataFrame, blob_store: DataFrame, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """Scanned rows with their export outcome: no extension test, then the gate."""
-    return catalog_outcomes(catalog_rows, blob_store, cfg.limits, cfg.tokenizer, allow_lists=None)
+    return catalog_outcomes(
+        catalog_rows, blob_store, cfg.limits, cfg.tokenizer, allow_lists=None, object_partitions=cfg.object_partitions
+    )
 
 
 def export_rows(catalog: DataFrame, blob_store: DataFrame, languages: Iterable[str] = DEFAULT_EXPORT_LANGUAGES,
