@@ -13,9 +13,11 @@ from corpusforge.schema import CORPUS_COLUMNS
 import model
 
 TABLE_SETS = ["sf0.01", "odd"]
+# The two ingests are also compared on the largest table set.
+INGEST_SETS = TABLE_SETS + ["sf0.1"]
 
 
-@pytest.mark.parametrize("name", TABLE_SETS)
+@pytest.mark.parametrize("name", INGEST_SETS)
 def test_ingest_repo_tables(spark, name):
     root = data_dir(name)
     got = multiset(jobs.ingest_repo_tables(spark, root).collect(), CORPUS_COLUMNS)
@@ -23,7 +25,7 @@ def test_ingest_repo_tables(spark, name):
     assert got == want
 
 
-@pytest.mark.parametrize("name", TABLE_SETS)
+@pytest.mark.parametrize("name", INGEST_SETS)
 def test_ingest_catalog(spark, name):
     root = data_dir(name)
     got = multiset(jobs.ingest_catalog(spark, root).collect(), CORPUS_COLUMNS)
