@@ -21,7 +21,7 @@ from corpusforge.functions.paths import ascii_lower, extension_allowed, has_suff
 from corpusforge.functions.text import line_count
 from corpusforge.operators.catalog import join_on_object, open_keys
 from corpusforge.operators.partitioning import spread_keys
-from corpusforge.operators.repo import dedup_by_blob
+from corpusforge.operators.repo import candidate_files, dedup_by_blob
 from corpusforge.schema import CORPUS_COLUMNS
 from corpusforge.session import ship_package
 
@@ -155,7 +155,8 @@ def license_mix_by_source(corpus: DataFrame) -> DataFrame:
 def suffix_case_misses(files: DataFrame, extensions: Iterable[str] = _REPO_EXTS) -> DataFrame:
     """Deduplicated files whose suffix matches only when ASCII case is ignored, per extension."""
     exts = list(extensions)
-    kept = dedup_by_blob(files)
+    # Only blobs with some path matching ignoring case can have a kept path that does.
+    kept = dedup_by_blob(candidate_files(files, exts, ignore_case=True))
     lowered = ascii_lower("path")
     matched = F.coalesce(*[F.when(lowered.endswith("." + e), F.lit(e)) for e in exts])
     return (
@@ -213,7 +214,8 @@ def fork_path_ties(files: DataFrame) -> DataFrame:
 def lost_by_dedup_order(files: DataFrame, extensions: Iterable[str] = _REPO_EXTS) -> DataFrame:
     """Blobs whose kept (greatest) path fails the suffix test while another path passes."""
     exts = list(extensions)
-    per_blob = files.groupBy("id").agg(
+    # Blobs without any passing path cannot qualify; drop their rows before grouping.
+    per_blob = candidate_files(files, exts).groupBy("id").agg(
         F.max("path").alias("kept_path"),
         F.count_distinct(F.when(has_suffix("path", exts), F.col("path"))).cast("bigint").alias("n_passing"),
     )
