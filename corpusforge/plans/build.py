@@ -88,7 +88,8 @@ def corpus_counts(corpus: DataFrame, languages: Iterable[str], include_repo_tabl
     tagged = corpus.select(
         F.when(F.col("source") == SOURCE_CATALOG, F.col("language")).otherwise(F.lit(REPO_INPUT)).alias("input")
     )
-    per_input = tagged.groupBy("input").agg(F.count(F.lit(1)).alias("n"))
+    # Kept to the requested inputs, so the broadcast side has at most len(inputs) rows.
+    per_input = tagged.where(F.col("input").isin(inputs)).groupBy("input").agg(F.count(F.lit(1)).alias("n"))
     expected = spark.createDataFrame([(i,) for i in inputs], "input string")
     rows = expected.join(F.broadcast(per_input), "input", "left").select(
         "input", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n_rows")
