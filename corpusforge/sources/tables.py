@@ -6,12 +6,15 @@ source works too, since every plan takes DataFrames.
 
 from __future__ import annotations
 
-from typing import NamedTuple
+from functools import reduce
+from typing import Iterable, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from corpusforge.schema import CATALOG_COLUMNS
+from corpusforge.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
+from corpusforge.session import path_exists
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -54,3 +57,28 @@ def read_catalog(spark: SparkSession, root: str, name: str = "file_catalog") ->
 def read_blob_store(spark: SparkSession, root: str, name: str = "blob_store") -> DataFrame:
     """Read the blob store as ``(blob_id, payload)``."""
     return read_table(spark, root, name).select("blob_id", "payload")
+
+
+def read_catalog_by_language(spark: SparkSession, root: str, languages: Iterable[str]) -> DataFrame:
+    """Read a catalog stored as one Parquet folder per language, ``<root>/<language>/``.
+
+    Only the requested languages' folders are listed and read; the name is
+    used as the folder name verbatim, so the match is exact.  Rows come back
+    tagged ``requested_language``; a language asked for twice yields its rows
+    twice, and a language without a folder yields none.
+    """
+    frames = []
+    for lang in languages:
+        path = f"{root.rstrip('/')}/{lang}"
+        if not path_exists(spark, path):
+            continue
+        df = spark.read.parquet(path).select(*[F.col(c) for c in CATALOG_COLUMNS])
+        frames.append(
+            df.withColumn("committer_date", F.col("committer_date").cast("timestamp_ntz")).withColumn(
+                "requested_language", F.lit(lang)
+            )
+        )
+    if not frames:
+        tagged = T.StructType(CATALOG_SCHEMA.fields + [T.StructField("requested_language", T.StringType())])
+        return spark.createDataFrame([], tagged)
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -210,3 +210,17 @@ def test_unreadable_threshold(spark, scratch):
         build_corpus(spark, scratch, catalog, empty_store, None, None, CorpusConfig(max_unreadable_fraction=0.5))
     result = build_corpus(spark, scratch, catalog, blobs, None, None, CorpusConfig(max_unreadable_fraction=0.5))
     assert result.corpus.count() > 0
+
+
+def test_catalog_by_language_folders(spark, scratch):
+    from corpusforge.operators.catalog import scan_catalog
+    from corpusforge.sources.tables import read_catalog_by_language, read_table
+
+    root = data_dir("sf0.01")
+    table = read_table(spark, root, "file_catalog")
+    for lang in ("COBOL", "REXX"):
+        table.where(table.language == lang).write.parquet(os.path.join(scratch, lang))
+    got = read_catalog_by_language(spark, scratch, ["COBOL", "REXX", "REXX", "RPGLE"])
+    want = scan_catalog(read_catalog(spark, root), ["COBOL", "REXX", "REXX"])
+    assert multiset(got.collect()) == multiset(want.collect())
+    assert read_catalog_by_language(spark, scratch, ["Fortran"]).count() == 0
