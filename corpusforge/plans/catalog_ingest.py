@@ -25,8 +25,13 @@ def catalog_tagged(
     test_extension: bool = True,
     broadcast_keys: bool = False,
 ) -> DataFrame:
-    """Every scanned row with its outcome (``reject_reason`` NULL when kept)."""
-    rows = scan_catalog(catalog, languages)
+    """Every scanned row with its outcome (``reject_reason`` NULL when kept).
+
+    A catalog that already carries ``requested_language`` (as read by
+    :func:`corpusforge.sources.tables.read_catalog_by_language`) is taken as
+    scanned.
+    """
+    rows = catalog if "requested_language" in catalog.columns else scan_catalog(catalog, languages)
     return catalog_outcomes(
         rows, blob_store, cfg.limits, cfg.tokenizer, cfg.catalog_extensions if test_extension else None,
         broadcast_keys, cfg.object_partitions,

@@ -224,3 +224,16 @@ def test_catalog_by_language_folders(spark, scratch):
     want = scan_catalog(read_catalog(spark, root), ["COBOL", "REXX", "REXX"])
     assert multiset(got.collect()) == multiset(want.collect())
     assert read_catalog_by_language(spark, scratch, ["Fortran"]).count() == 0
+
+
+def test_build_from_language_folders(spark, scratch):
+    from corpusforge.sources.tables import read_catalog_by_language, read_table
+
+    root = data_dir("sf0.01")
+    table = read_table(spark, root, "file_catalog")
+    for lang in ("COBOL", "REXX", "RPGLE"):
+        table.where(table.language == lang).write.parquet(os.path.join(scratch, "catalog", lang))
+    folders = read_catalog_by_language(spark, os.path.join(scratch, "catalog"), ["COBOL", "REXX", "RPGLE"])
+    from_folders = build_corpus(spark, os.path.join(scratch, "a"), folders, read_blob_store(spark, root))
+    from_table = build_corpus(spark, os.path.join(scratch, "b"), read_catalog(spark, root), read_blob_store(spark, root))
+    assert multiset(from_folders.corpus.collect()) == multiset(from_table.corpus.collect())
