@@ -46,8 +46,12 @@ def export_tagged(catalog_rows: DataFrame, blob_store: DataFrame, cfg: CorpusCon
 
 def export_rows(catalog: DataFrame, blob_store: DataFrame, languages: Iterable[str] = DEFAULT_EXPORT_LANGUAGES,
                 cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
-    """Export records of the requested languages, tagged ``requested_language``."""
-    kept = export_tagged(scan_catalog(catalog, languages), blob_store, cfg).where(F.col("reject_reason").isNull())
+    """Export records of the requested languages, tagged ``requested_language``.
+
+    A catalog that already carries ``requested_language`` is taken as scanned.
+    """
+    rows = catalog if "requested_language" in catalog.columns else scan_catalog(catalog, languages)
+    kept = export_tagged(rows, blob_store, cfg).where(F.col("reject_reason").isNull())
     return project_catalog(kept).select(*EXPORT_SCHEMA.fieldNames())
 
 
