@@ -1,7 +1,7 @@
 """Command-line entry point, for ``spark-submit`` or ``python -m corpusforge``.
 
     python -m corpusforge build   --tables DIR --output DIR [--languages COBOL REXX RPGLE] [--no-repo-tables]
-                                  [--max-unreadable 0.05]
+                                  [--max-unreadable 0.05] [--catalog-folders DIR]
     python -m corpusforge export  --tables DIR --output DIR [--languages REXX]
     python -m corpusforge publish --target DIR FILE.jsonl [FILE.jsonl ...]
 
@@ -26,6 +26,8 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--output", required=True)
     b.add_argument("--languages", nargs="*", default=list(DEFAULT_LANGUAGES))
     b.add_argument("--no-repo-tables", action="store_true")
+    b.add_argument("--catalog-folders", default=None,
+                   help="read the catalog from one Parquet folder per language under this folder")
     b.add_argument("--tokenizer", default="whitespace", help="'whitespace' or a tokenizer.json path")
     b.add_argument("--max-unreadable", type=float, default=None,
                    help="fail when more than this share of fetched catalog rows is unreadable")
@@ -34,6 +36,8 @@ def _parser() -> argparse.ArgumentParser:
     e.add_argument("--output", required=True)
     e.add_argument("--languages", nargs="*", default=list(DEFAULT_EXPORT_LANGUAGES))
     e.add_argument("--tokenizer", default="whitespace")
+    e.add_argument("--catalog-folders", default=None,
+                   help="read the catalog from one Parquet folder per language under this folder")
     u = sub.add_parser("publish", help="append JSONL files to the published dataset")
     u.add_argument("--target", required=True)
     u.add_argument("paths", nargs="+")
@@ -48,14 +52,20 @@ def _print_rows(df) -> None:
 def main(argv: list[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     from corpusforge.session import build_session
-    from corpusforge.sources.tables import read_blob_store, read_catalog, read_repo_tables
+    from corpusforge.sources.tables import read_blob_store, read_catalog, read_catalog_by_language, read_repo_tables
 
     spark = build_session()
+
+    def catalog():
+        if getattr(args, "catalog_folders", None):
+            return read_catalog_by_language(spark, args.catalog_folders, args.languages)
+        return read_catalog(spark, args.tables)
+
     if args.command == "build":
         from corpusforge.plans.build import build_corpus
 
         result = build_corpus(
-            spark, args.output, read_catalog(spark, args.tables), read_blob_store(spark, args.tables),
+            spark, args.output, catalog(), read_blob_store(spark, args.tables),
             None if args.no_repo_tables else read_repo_tables(spark, args.tables), args.languages,
             CorpusConfig(tokenizer=args.tokenizer, max_unreadable_fraction=args.max_unreadable),
         )
@@ -65,7 +75,7 @@ def main(argv: list[str] | None = None) -> int:
         from corpusforge.plans.export import export_languages
 
         result = export_languages(
-            spark, read_catalog(spark, args.tables), read_blob_store(spark, args.tables), args.output,
+            spark, catalog(), read_blob_store(spark, args.tables), args.output,
             args.languages, CorpusConfig(tokenizer=args.tokenizer),
         )
         for language, n in result.counts.items():
