@@ -16,6 +16,7 @@ from corpusforge.config import REPO_EXTENSIONS
 from corpusforge.functions.codecs import LATIN_1, base64_text
 from corpusforge.functions.licensing import license_list, license_type
 from corpusforge.functions.paths import has_suffix, language_of, path_extension
+from corpusforge.session import ship_package
 
 _ALL_REPO_EXTENSIONS = tuple(e for exts in REPO_EXTENSIONS.values() for e in exts)
 
@@ -133,6 +134,9 @@ def decode_content(
     optional but complete when present) or ``plain`` (already text).  The
     bytes are read in ``charset``: Latin-1 never fails, UTF-8 must be valid.
     """
+    if charset.strip().upper().replace("_", "-") not in ("ISO-8859-1", "LATIN-1", "LATIN1", "ISO8859-1", "UTF-8", "UTF8"):
+        # Other charsets are read by a Python helper, which the workers must be able to import.
+        ship_package(df.sparkSession)
     c = F.col(content_col)
     if content_format == "base64":
         text = base64_text(c, charset)
