@@ -158,7 +158,7 @@ def catalog_outcomes(
     broadcast_keys: bool = False,
     object_partitions: int | None = None,
 ) -> DataFrame:
-    """Every scanned row with its content, counts and first failing test.
+    """Every scanned row with its counts and first failing test, and content when kept.
 
     ``reject_reason`` is ``bad_extension``, ``unreadable``, ``empty``,
     ``line_count``, ``token_count`` or NULL for a kept row.  The extension is
@@ -183,6 +183,8 @@ def catalog_outcomes(
     else:
         keys = spread_keys(distinct_keys, "blob_id", partitions=object_partitions)
     objects = open_objects(keys, blob_store, limits, tokenizer)
+    # Rejected rows are only counted, so their text does not travel through the join-back.
+    objects = objects.withColumn("content", F.when(F.col("reject_reason").isNull(), F.col("content")))
     tagged = join_on_object(ok, objects)
     if bad is None:
         return tagged
