@@ -237,3 +237,16 @@ def test_build_from_language_folders(spark, scratch):
     from_folders = build_corpus(spark, os.path.join(scratch, "a"), folders, read_blob_store(spark, root))
     from_table = build_corpus(spark, os.path.join(scratch, "b"), read_catalog(spark, root), read_blob_store(spark, root))
     assert multiset(from_folders.corpus.collect()) == multiset(from_table.corpus.collect())
+
+
+def test_partition_names_match_spark_escaping(spark, scratch):
+    rows = spark.createDataFrame([corpus_row(language="PL/I"), corpus_row(language="a=b#c")], CORPUS_SCHEMA)
+    write_jsonl_partitioned(rows, scratch, "language")
+    written = set(os.listdir(scratch))
+    from corpusforge.sources.jsonl import partition_dir
+
+    assert {partition_dir("language", "PL/I"), partition_dir("language", "a=b#c")} <= written
+    # An empty write for PL/I replaces that language's output and leaves the other alone.
+    write_jsonl_partitioned(rows.limit(0), scratch, "language", ["PL/I"])
+    back = read_jsonl_partitioned(spark, scratch, CORPUS_SCHEMA, "language")
+    assert [r["language"] for r in back.collect()] == ["a=b#c"]
