@@ -86,3 +86,39 @@ def test_subword_gate_in_repository_ingest(spark):
     assert rows
     for r in rows:
         assert r["num_tokens"] == len(tok.encode(r["content"], add_special_tokens=False).ids)
+
+
+def _shuffles_carrying(df, names):
+    """Shuffle exchanges of the planned query whose rows carry any of ``names``."""
+    plan = df._jdf.queryExecution().executedPlan()
+    root = plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan
+    found, stack = [], [root]
+    while stack:
+        node = stack.pop()
+        children = node.children()
+        stack.extend(children.apply(i) for i in range(children.size()))
+        if node.nodeName() == "Exchange" and "Broadcast" not in node.getClass().getSimpleName():
+            output = node.output()
+            cols = {output.apply(i).name() for i in range(output.size())}
+            if cols & set(names):
+                found.append(sorted(cols))
+    return found
+
+
+def test_text_crosses_the_network_once_at_scale(spark):
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")
+    old = {k: spark.conf.get(k, None) for k in keys}
+    for k in keys:
+        spark.conf.set(k, "-1")
+    try:
+        root = data_dir("sf0.01")
+        repo = _shuffles_carrying(jobs.ingest_repo_tables(spark, root), ("content", "text"))
+        assert len(repo) == 1, repo
+        catalog = _shuffles_carrying(jobs.ingest_catalog(spark, root), ("payload", "content"))
+        assert len(catalog) == 2, catalog
+    finally:
+        for k, v in old.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
