@@ -112,8 +112,11 @@ def test_text_crosses_the_network_once_at_scale(spark):
         spark.conf.set(k, "-1")
     try:
         root = data_dir("sf0.01")
-        repo = _shuffles_carrying(jobs.ingest_repo_tables(spark, root), ("content", "text"))
+        repo_df = jobs.ingest_repo_tables(spark, root)
+        repo = _shuffles_carrying(repo_df, ("content", "text"))
         assert len(repo) == 1, repo
+        # The partial top-1 still runs before the dedup shuffle, which protects a very common blob.
+        assert "WindowGroupLimit" in plan_text(repo_df) and "Partial" in plan_text(repo_df)
         catalog = _shuffles_carrying(jobs.ingest_catalog(spark, root), ("payload", "content"))
         assert len(catalog) == 2, catalog
     finally:
