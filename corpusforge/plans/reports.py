@@ -69,13 +69,14 @@ def catalog_repeated_rows(catalog: DataFrame) -> DataFrame:
 def published_repeats(published: DataFrame) -> DataFrame:
     """Published rows that occur more than once (all 13 columns equal, NULL equal to NULL).
 
-    Rows are first counted by a 256-bit digest of all their columns, which
-    shuffles 32 bytes per row; only rows whose digest repeats are then grouped
-    by their full values, so the exact comparison sees few rows and a digest
-    collision can only cost work, never a wrong answer.
+    Rows are first counted by a 96-bit hash of all their columns (xxHash64
+    and Murmur3 side by side), which shuffles 12 bytes per row; only rows
+    whose hash repeats are then grouped by their full values, so the exact
+    comparison sees few rows and a hash collision can only cost work, never a
+    wrong answer.
     """
     cols = list(CORPUS_COLUMNS)
-    digest = F.sha2(F.to_json(F.struct(*cols), {"ignoreNullFields": "false"}), 256)
+    digest = F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
     rows = published.select(*cols, digest.alias("_digest"))
     repeated = rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_digest")
     return (
