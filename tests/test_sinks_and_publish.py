@@ -250,3 +250,18 @@ def test_partition_names_match_spark_escaping(spark, scratch):
     write_jsonl_partitioned(rows.limit(0), scratch, "language", ["PL/I"])
     back = read_jsonl_partitioned(spark, scratch, CORPUS_SCHEMA, "language")
     assert [r["language"] for r in back.collect()] == ["a=b#c"]
+
+
+def test_published_repeats_are_exact(spark):
+    from corpusforge.plans.reports import published_repeats
+
+    rows = [
+        corpus_row(repo_name=None, file_path="a"),
+        corpus_row(repo_name="a", file_path=None),
+        corpus_row(content="twice"),
+        corpus_row(content="twice"),
+        corpus_row(licenses=["MIT", "BSD"]),
+        corpus_row(licenses=["BSD", "MIT"]),
+    ]
+    got = [tuple(r) for r in published_repeats(spark.createDataFrame(rows, CORPUS_SCHEMA)).collect()]
+    assert got == [("o/r", "a.jcl", "bigquery", 1, 2)]
