@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass, field
 from importlib import resources
 from types import MappingProxyType
-from typing import Mapping
+from typing import Iterable, Mapping
 
 # Extension allow-lists of the file catalog, keyed by the upper-cased language
 # that was requested.  A requested language without a list keeps every file.
@@ -43,6 +43,11 @@ SOURCE_CATALOG = "stack"
 SOURCE_REPO_TABLES = "bigquery"
 
 
+def language_list(languages: Iterable[str] | str) -> list[str]:
+    """Requested languages as a list; a single name is one language, not its letters."""
+    return [languages] if isinstance(languages, str) else list(languages)
+
+
 def load_permissive_licenses() -> frozenset[str]:
     """Return the lower-case permissive license keys shipped with the package."""
     text = resources.files("corpusforge.data").joinpath("permissive_licenses.txt").read_text("utf-8")

@@ -12,7 +12,7 @@ from typing import Iterable, Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from corpusforge.config import CATALOG_EXTENSIONS, HOST_URL, SOURCE_CATALOG, Limits
+from corpusforge.config import CATALOG_EXTENSIONS, HOST_URL, SOURCE_CATALOG, Limits, language_list
 from corpusforge.functions.codecs import decode_with_charset, gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
@@ -29,7 +29,7 @@ def scan_catalog(catalog: DataFrame, languages: Iterable[str]) -> DataFrame:
     one pushed ``IN`` filter, so only one scan runs however many languages are
     asked for.  A language asked for twice yields its rows twice.
     """
-    langs = list(languages)
+    langs = language_list(languages)
     cols = [F.col(c) for c in CATALOG_COLUMNS]
     if not langs:
         return catalog.select(*cols, F.lit(None).cast("string").alias("requested_language")).where(F.lit(False))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusforge.config import DEFAULT_LANGUAGES, SOURCE_CATALOG, SOURCE_REPO_TABLES, CorpusConfig
+from corpusforge.config import DEFAULT_LANGUAGES, SOURCE_CATALOG, SOURCE_REPO_TABLES, CorpusConfig, language_list
 from corpusforge.operators.catalog import normalize_catalog, project_catalog
 from corpusforge.plans.catalog_ingest import catalog_tagged
 from corpusforge.plans.repo_ingest import normalize_repo_rows, repo_outcomes
@@ -84,7 +84,7 @@ def corpus_counts(corpus: DataFrame, languages: Iterable[str], include_repo_tabl
     added nothing; the total row is present even for an empty corpus.
     """
     spark = corpus.sparkSession
-    inputs = list(dict.fromkeys(languages)) + ([REPO_INPUT] if include_repo_tables else [])
+    inputs = list(dict.fromkeys(language_list(languages))) + ([REPO_INPUT] if include_repo_tables else [])
     tagged = corpus.select(
         F.when(F.col("source") == SOURCE_CATALOG, F.col("language")).otherwise(F.lit(REPO_INPUT)).alias("input")
     )
@@ -176,7 +176,7 @@ def build_corpus(
     shows a complete run: task files are committed when the whole job
     commits, and a rerun replaces the output as a whole.
     """
-    langs = list(DEFAULT_LANGUAGES if languages is None else languages)
+    langs = language_list(DEFAULT_LANGUAGES if languages is None else languages)
     cat, repo = corpus_frames(catalog, blob_store, repo_tables, langs, cfg)
     groups = list(dict.fromkeys(langs))
     cat_obs = repo_obs = None

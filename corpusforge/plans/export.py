@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusforge.config import DEFAULT_EXPORT_LANGUAGES, CorpusConfig
+from corpusforge.config import DEFAULT_EXPORT_LANGUAGES, CorpusConfig, language_list
 from corpusforge.operators.catalog import catalog_outcomes, project_catalog, scan_catalog
 from corpusforge.schema import CATALOG_COLUMNS, REJECT_REASONS
 from corpusforge.sources.jsonl import read_jsonl_partitioned, write_jsonl_partitioned
@@ -73,7 +73,7 @@ def export_languages(
     cfg: CorpusConfig = CorpusConfig(),
 ) -> ExportResult:
     """Write each requested language's export records to its own JSONL output under ``root``."""
-    langs = list(languages)
+    langs = language_list(languages)
     rows = export_rows(catalog, blob_store, langs, cfg)
     counts = write_jsonl_partitioned(rows, root, "requested_language", langs)
     back = read_jsonl_partitioned(spark, root, EXPORT_SCHEMA, "requested_language")

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusforge.config import language_list
 from corpusforge.schema import CATALOG_COLUMNS, CATALOG_SCHEMA
 from corpusforge.session import path_exists
 
@@ -68,7 +69,7 @@ def read_catalog_by_language(spark: SparkSession, root: str, languages: Iterable
     twice, and a language without a folder yields none.
     """
     frames = []
-    for lang in languages:
+    for lang in language_list(languages):
         path = f"{root.rstrip('/')}/{lang}"
         if not path_exists(spark, path):
             continue

@@ -210,3 +210,13 @@ def test_repository_content_formats(spark):
     assert utf8 == [(None, False), ("é", True), (None, False)]
     with pytest.raises(ValueError):
         decode_content(df, content_format="hex")
+
+
+def test_single_language_name_is_one_language(spark):
+    from corpusforge.config import language_list
+    from corpusforge.operators.catalog import scan_catalog
+    from corpusforge.schema import CATALOG_SCHEMA
+
+    assert language_list("REXX") == ["REXX"] and language_list(["A", "B"]) == ["A", "B"]
+    rows = spark.createDataFrame([("b", "utf-8", [], "x", "r", "/p", "REXX", "rexx", "m", "v", None)], CATALOG_SCHEMA)
+    assert scan_catalog(rows, "REXX").count() == 1
