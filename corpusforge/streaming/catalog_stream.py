@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from corpusforge.config import DEFAULT_LANGUAGES, CorpusConfig
+from corpusforge.config import DEFAULT_LANGUAGES, CorpusConfig, language_list
 from corpusforge.plans.catalog_ingest import ingest_catalog
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_SCHEMA
 
@@ -63,7 +63,7 @@ def start_catalog_ingest(
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the streaming ingest; every arriving catalog row is processed as in the batch ingest."""
-    langs = list(languages)
+    langs = language_list(languages)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*CATALOG_COLUMNS).withColumn(
