@@ -1,12 +1,12 @@
 """Benchmark passages in documents, found by meaning and confirmed word by word.
 
 Documents and benchmark items are cut into overlapping passages and weighed
-by TF-IDF over hashed words.  A randomised SVD, whose sums run on Spark, gives
-a short vector for every word; a passage's vector is the sum of its words'.
-Passages that point in nearly the same direction as one of the benchmark are
-candidates.  A candidate counts as a leak when the words around it hold most
-of the item in order, its telling words (the answer) included, so passages
-with changed, added or left out words are found as well.
+by TF-IDF over the words of the benchmark.  A randomised SVD, whose sums run
+on Spark, gives a short vector for every word; a passage's vector is the sum
+of its words'.  Passages that point in nearly the same direction as one of
+the benchmark are candidates.  A candidate counts as a leak when the words
+around it hold most of the item in order, its telling words (the answer)
+included, so passages with changed, added or left out words are found too.
 """
 
 from __future__ import annotations
@@ -19,109 +19,125 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from corpusforge.llm.shingles import word_hashes
 from corpusforge.session import ship_package
 
-FEATURES = 1 << 15
 DIMENSIONS = 128
 PASSAGE = 32  # words; passages start every half of it
-BLOCK = 2048  # benchmark items searched at once, which bounds what is broadcast
+BLOCK = 2048  # benchmark items searched at once, which bounds all that is broadcast
 
 
 class Item(NamedTuple):
     item_id: object
     words: np.ndarray
-    telling: np.ndarray
 
 
-def _features(hashes: np.ndarray) -> np.ndarray:
-    return (hashes % np.uint64(FEATURES)).astype(np.int64)
+class Space(NamedTuple):
+    """The words of some items, how much each tells, and their vectors; the last entry stands for all other words."""
 
+    words: np.ndarray
+    weights: np.ndarray
+    vectors: np.ndarray
+    other: float
+
+
+def _texts(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+    """The number and word hashes of every text that has words."""
+    for first, hashes, bounds in word_hashes(column):
+        for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+            if end > begin:
+                yield first + i, hashes[begin:end]
+
+
+def _places(vocabulary: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Where the words stand in the sorted ``vocabulary``; its length for words it lacks."""
+    at = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    return np.where(vocabulary[at] == hashes, at, len(vocabulary))
 
-def _added(parts: DataFrame, name: str, shape: tuple[int, ...]) -> np.ndarray:
-    """The sum of the arrays in the column ``name``: per task one array of fixed size, added up in pairs of stages."""
+
+def _sum(parts: DataFrame) -> np.ndarray:
+    """The sum of the arrays in ``part``: one per task, of a size that no input changes."""
 
     def add(group: pd.DataFrame) -> pd.DataFrame:
-        total = sum(np.frombuffer(x, np.float32) for x in group[name])
-        return pd.DataFrame({"block": group["block"].iloc[:1], name: [total.tobytes()]})
+        total = sum(np.frombuffer(x, np.float64) for x in group["part"])
+        return pd.DataFrame({"block": group["block"].iloc[:1], "part": [total.tobytes()]})
 
-    rows = parts.groupBy("block").applyInPandas(add, f"block int, {name} binary").orderBy("block").collect()
-    return np.concatenate([np.frombuffer(r[name], np.float32) for r in rows]).reshape(shape) if rows else np.zeros(shape)
+    rows = parts.groupBy("block").applyInPandas(add, "block int, part binary").orderBy("block").collect()
+    return np.concatenate([np.frombuffer(r.part, np.float64) for r in rows])
 
 
-def _in_blocks(array: np.ndarray, name: str, blocks: int = 16) -> pa.RecordBatch:
-    packed = [b.astype(np.float32).tobytes() for b in np.split(array, blocks)]
-    return pa.RecordBatch.from_arrays([pa.array(range(blocks), pa.int32()), pa.array(packed, pa.binary())], ["block", name])
+def _parts(array: np.ndarray) -> pa.RecordBatch:
+    blocks = [b.tobytes() for b in np.array_split(array.ravel(), 16)]
+    return pa.RecordBatch.from_arrays([pa.array(range(16), pa.int32()), pa.array(blocks, pa.binary())], ["block", "part"])
 
 
-def word_weights(docs: DataFrame) -> np.ndarray:
-    """How much every hashed word tells: its squared inverse document frequency, counted over all of ``docs``."""
+def word_weights(docs: DataFrame, vocabulary: np.ndarray) -> np.ndarray:
+    """The squared inverse document frequency of each word over all of ``docs``; the last entry is for a word never seen."""
+    known = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(FEATURES + 16)
+        seen = np.zeros(len(known.value) + 2)
         for batch in batches:
-            for _, hashes, bounds in word_hashes(batch.column(0)):
-                documents = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                pairs = np.unique(documents * FEATURES + _features(hashes))
-                seen[:FEATURES] += np.bincount(pairs % FEATURES, minlength=FEATURES)
             seen[-1] += batch.num_rows
-        yield _in_blocks(seen, "counts")
-
-    counts = _added(docs.select("text").mapInArrow(count, "block int, counts binary"), "counts", (FEATURES + 16,))
-    return np.log((1.0 + counts[-1]) / (1.0 + counts[:FEATURES])) ** 2 + 1e-3
-
+            for _, words in _texts(batch.column(0)):
+                seen[np.unique(_places(known.value, words))] += 1
+        yield _parts(seen)
 
-def _passage_starts(n: int) -> range:
-    return range(0, max(1, n - PASSAGE // 2), PASSAGE // 2)
+    seen = _sum(docs.select("text").mapInArrow(count, "block int, part binary"))
+    seen[-2] = 0
+    return (np.log((1 + seen[-1]) / (1 + seen[:-1])) + 1e-3) ** 2
 
 
-def word_vectors(texts: DataFrame, weights: np.ndarray, passes: int = 2) -> np.ndarray:
-    """Weighed latent vectors of all hashed words, by randomised SVD of the passages of ``texts`` (``text``).
+def fit_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, passes: int = 2) -> Space:
+    """Vectors for the words of ``vocabulary`` by randomised SVD of the passages of ``texts`` (``text``).
 
     With A the passages by words, each pass multiplies a thin matrix by A and
     its transpose, summed over Spark's tasks; the driver only makes the
-    columns orthogonal, and their size depends on no input.
+    columns orthogonal.  The strongest directions, shared by all texts of a
+    language, are damped, so that passages are close for what they say.
     """
-    context = texts.sparkSession.sparkContext
-    basis = np.random.default_rng(7).standard_normal((FEATURES, DIMENSIONS))
+    context, n = texts.sparkSession.sparkContext, len(vocabulary)
+    basis = np.random.default_rng(7).standard_normal((n + 1, min(DIMENSIONS, n + 1)))
     for _ in range(passes):
-        known = context.broadcast((np.linalg.qr(basis)[0].astype(np.float32), weights))
+        known = context.broadcast((vocabulary, weights, np.linalg.qr(basis)[0]))
 
         def multiply(batches: Iterator[pa.RecordBatch], known=known) -> Iterator[pa.RecordBatch]:
-            basis, weights = known.value
-            product = np.zeros((FEATURES, DIMENSIONS))
+            vocabulary, weights, basis = known.value
+            product = np.zeros(basis.shape)
             for batch in batches:
-                for _, hashes, bounds in word_hashes(batch.column(0)):
-                    for begin, end in zip(bounds[:-1], bounds[1:], strict=True):
-                        for start in _passage_starts(end - begin):
-                            words = _features(hashes[begin + start : min(end, begin + start + PASSAGE)])
-                            weighed = weights[words][:, None]
-                            length = float(np.sqrt((weighed**2).sum())) or 1.0
-                            along = (basis[words] * weighed).sum(0) / length
-                            np.add.at(product, words, weighed / length * along)
-            yield _in_blocks(product, "product")
-
-        basis = _added(texts.mapInArrow(multiply, "block int, product binary"), "product", (FEATURES, DIMENSIONS))
+                for _, words in _texts(batch.column(0)):
+                    places = _places(vocabulary, words)
+                    for start in range(0, max(1, len(places) - PASSAGE // 2), PASSAGE // 2):
+                        passage = places[start : start + PASSAGE]
+                        weighed = weights[passage][:, None] / np.linalg.norm(weights[passage])
+                        inside = passage < len(vocabulary)
+                        passage, weighed = passage[inside], weighed[inside]
+                        np.add.at(product, passage, weighed * (basis[passage] * weighed).sum(0))
+            yield _parts(product)
+
+        basis = _sum(texts.mapInArrow(multiply, "block int, part binary")).reshape(basis.shape)
     directions, strengths, _ = np.linalg.svd(basis, full_matrices=False)
-    damped = directions / np.maximum(strengths, 1e-6 * max(strengths[0], 1e-9)) ** 0.8
-    return (damped * weights[:, None]).astype(np.float32)
-
-
-def _passages(hashes: np.ndarray, vectors: np.ndarray) -> np.ndarray:
-    """Unit vectors of the passages of one text."""
-    half = PASSAGE // 2
-    features = _features(hashes)
-    whole = len(features) // half
-    halves = np.zeros((whole + (len(features) % half > 0), vectors.shape[1]), np.float32)
-    for first in range(0, whole, 512):  # keeps the looked up vectors of a long text small
-        last = min(whole, first + 512)
-        looked_up = vectors[features[first * half : last * half]]
-        halves[first:last] = looked_up.reshape(last - first, half, -1).sum(1)
-    if len(halves) > whole:
-        halves[whole] = vectors[features[whole * half :]].sum(0)
-    joined = halves if len(halves) == 1 else halves[:-1] + halves[1:]
-    return joined / np.maximum(np.linalg.norm(joined, axis=1, keepdims=True), 1e-9)
+    damped = directions / np.sqrt(np.maximum(strengths, 1e-6 * strengths[0] + 1e-12))
+    vectors = (damped * weights[:, None]).astype(np.float32)
+    vectors[n] = 0
+    lengths = np.linalg.norm(vectors[:n], axis=1)
+    return Space(vocabulary, weights, vectors, float(np.median(lengths[weights[:n] >= np.median(weights[:n])]) ** 2))
+
+
+def _passages(words: np.ndarray, space: Space) -> np.ndarray:
+    """Vectors of a text's passages; words outside the space shorten them as much as a rare word adds."""
+    half, places = PASSAGE // 2, _places(space.words, words)
+    starts = np.arange(0, len(places), half)
+    halves = np.zeros((len(starts), space.vectors.shape[1]), np.float32)
+    for first in range(0, len(starts), 512):  # keeps the looked up vectors of a long text small
+        looked_up = space.vectors[places[first * half : (first + 512) * half]]
+        halves[first : first + 512] = np.add.reduceat(looked_up, np.arange(0, len(looked_up), half))
+    others = np.add.reduceat((places == len(space.words)).astype(np.float32), starts)
+    if len(starts) > 1:
+        halves, others = halves[:-1] + halves[1:], others[:-1] + others[1:]
+    return halves / np.sqrt((halves**2).sum(1) + others * space.other + 1e-12)[:, None]
 
 
 def common_in_order(item: Sequence[int], words: Sequence[int]) -> int:
@@ -137,23 +153,15 @@ def common_in_order(item: Sequence[int], words: Sequence[int]) -> int:
     return len(item) - free.bit_count()
 
 
-def _items(block: DataFrame, weights: np.ndarray) -> list[Item]:
-    """The items of one block; their telling words are the rarest quarter."""
+def _items(block: DataFrame) -> list[Item]:
     rows = block.select("item_id", "text").collect()
-    items = []
-    for first, hashes, bounds in word_hashes(pa.array([r.text for r in rows], pa.string())):
-        for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-            words = hashes[begin:end]
-            if len(words):
-                rarest = np.argsort(-weights[_features(words)], kind="stable")[: -(-len(words) // 4)]
-                items.append(Item(rows[first + i].item_id, words, words[rarest]))
-    return items
+    return [Item(rows[i].item_id, words) for i, words in _texts(pa.array([r.text for r in rows], pa.string()))]
 
 
 def find_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
-    min_cosine: float = 0.6,
+    min_cosine: float = 0.5,
     min_common: float = 0.6,
     min_telling: float = 0.5,
     fit_documents: int = 1000,
@@ -164,7 +172,7 @@ def find_leaks(
     item's words found in order.  All passages of all documents are searched,
     and word counts cover all of them; only the SVD is fitted on the benchmark
     and ``fit_documents`` documents, taken by a hash of their ids.  The
-    benchmark is searched in blocks of ``BLOCK`` items.
+    benchmark is searched in blocks of about ``BLOCK`` items.
 
     Null and empty texts, in either table, match nothing.  Repeated rows are
     reported once.  An empty table on either side gives an empty table.
@@ -172,66 +180,64 @@ def find_leaks(
     spark = docs.sparkSession
     ship_package(spark)
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
-    schema = f"doc_id {types[0]}, item_id {types[1]}, common double"
-    weights = word_weights(docs)
+    leaks = spark.createDataFrame([], f"doc_id {types[0]}, item_id {types[1]}, common double")
     sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(fit_documents).select("text")
-    vectors = word_vectors(benchmark.select("text").union(sample).repartition(4), weights)
-
     numbered = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("order")).distinct()
     blocks = -(-numbered.count() // BLOCK)
-    leaks = spark.createDataFrame([], schema)
     for number in range(blocks):
         block = numbered.where(F.pmod("order", F.lit(blocks)) == number)
-        leaks = leaks.union(_search(docs, _items(block, weights), vectors, schema, min_cosine, min_common, min_telling))
+        items = _items(block)
+        if items:
+            vocabulary = np.unique(np.concatenate([item.words for item in items]))
+            weights = word_weights(docs, vocabulary)
+            space = fit_space(block.select("text").union(sample).repartition(4), vocabulary, weights)
+            leaks = leaks.union(_search(docs, items, space, leaks, (min_cosine, min_common, min_telling)))
     return leaks.groupBy("doc_id", "item_id").agg(F.max("common").alias("common"))
 
 
 def _search(
-    docs: DataFrame, items: list[Item], vectors: np.ndarray, schema: str, min_cosine: float, min_common: float, min_telling: float
+    docs: DataFrame, items: list[Item], space: Space, result: DataFrame, limits: tuple[float, float, float]
 ) -> DataFrame:
-    queries = [_passages(item.words, vectors) for item in items]
+    """The rows of ``result`` for these items."""
+    queries = [_passages(item.words, space) for item in items]
     owners = np.repeat(np.arange(len(items)), [len(q) for q in queries])
-    stacked = np.concatenate(queries) if queries else np.zeros((0, DIMENSIONS), np.float32)
-    shared = docs.sparkSession.sparkContext.broadcast((items, owners, stacked, vectors))
+    # The rarest quarter of an item's words tells most, like the answer to a question.
+    telling = []
+    for item in items:
+        rarest = np.argsort(-space.weights[_places(space.words, item.words)], kind="stable")
+        telling.append(item.words[rarest[: -(-len(rarest) // 4)]])
+    shared = docs.sparkSession.sparkContext.broadcast((items, telling, owners, np.concatenate(queries), space))
+    item_type = to_arrow_type(result.schema["item_id"].dataType)
+    min_cosine, min_common, min_telling = limits
 
     def leaks_of(words: np.ndarray) -> dict[int, float]:
-        items, owners, stacked, vectors = shared.value
+        items, telling, owners, stacked, space = shared.value
         found: dict[int, float] = {}
-        passages = _passages(words, vectors)
+        passages = _passages(words, space)
         for first in range(0, len(passages), 4096):
             at, query = np.nonzero(passages[first : first + 4096] @ stacked.T >= min_cosine)
-            for passage, number in sorted({(int(p), int(owners[q])) for p, q in zip(at, query, strict=True)}):
-                item = items[number]
+            for passage, number in sorted({*zip(at.tolist(), owners[query].tolist(), strict=True)}):
+                item = items[number].words
                 middle = (first + passage + 1) * (PASSAGE // 2)
-                reach = len(item.words) + PASSAGE // 2
+                reach = len(item) + PASSAGE // 2
                 around = words[max(0, middle - reach) : middle + reach]
-                if np.isin(item.telling, around).mean() < min_telling:
-                    continue
-                common = common_in_order(item.words.tolist(), around.tolist()) / len(item.words)
-                if common >= min_common:
-                    found[number] = max(common, found.get(number, 0.0))
+                if np.isin(telling[number], around).mean() >= min_telling:
+                    common = common_in_order(item.tolist(), around.tolist()) / len(item)
+                    if common >= min_common:
+                        found[number] = max(common, found.get(number, 0.0))
         return found
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items = shared.value[0]
         for batch in batches:
-            ids, rows, item_ids, common = batch.column("doc_id"), [], [], []
-            for first, hashes, bounds in word_hashes(batch.column("text")):
-                for i, (begin, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
-                    if end > begin:
-                        for number, share in leaks_of(hashes[begin:end]).items():
-                            rows.append(first + i)
-                            item_ids.append(items[number].item_id)
-                            common.append(share)
+            found = [(row, items[n].item_id, share) for row, words in _texts(batch.column("text")) for n, share in leaks_of(words).items()]
+            rows, item_ids, common = zip(*found, strict=True) if found else ((), (), ())
+            ids = batch.column("doc_id").take(pa.array(rows, pa.int64()))
             yield pa.RecordBatch.from_arrays(
-                [ids.take(pa.array(rows, pa.int64())), pa.array(item_ids, item_type), pa.array(common, pa.float64())],
-                ["doc_id", "item_id", "common"],
+                [ids, pa.array(item_ids, item_type), pa.array(common, pa.float64())], ["doc_id", "item_id", "common"]
             )
 
-    from pyspark.sql.pandas.types import to_arrow_type
-
-    item_type = to_arrow_type(docs.sparkSession.createDataFrame([], schema).schema["item_id"].dataType)
-    return docs.select("doc_id", "text").mapInArrow(search, schema)
+    return docs.select("doc_id", "text").mapInArrow(search, result.schema)
 
 
 def drop_leaking_documents(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
