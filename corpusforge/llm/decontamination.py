@@ -181,7 +181,10 @@ def find_leaks(
     ship_package(spark)
     types = [docs.schema["doc_id"].dataType.simpleString(), benchmark.schema["item_id"].dataType.simpleString()]
     leaks = spark.createDataFrame([], f"doc_id {types[0]}, item_id {types[1]}, common double")
-    sample = docs.select("doc_id", "text").orderBy(F.xxhash64("doc_id")).limit(fit_documents).select("text")
+    # Hashes alone find where the sample ends, so no text is sorted.
+    hashed = docs.select(F.xxhash64("doc_id").alias("hash"))
+    last = hashed.orderBy("hash").limit(fit_documents).agg(F.max("hash")).first()[0]
+    sample = docs.where(F.xxhash64("doc_id") <= F.lit(last)).select("text")
     numbered = benchmark.select("item_id", "text", F.xxhash64("item_id", "text").alias("order")).distinct()
     blocks = -(-numbered.count() // BLOCK)
     for number in range(blocks):

@@ -33,6 +33,8 @@ from corpusforge.session import checkpoint_root, ship_package
 # only moves them back in the order, which costs time but never a link.
 COUNT_CELLS = 1 << 22
 _BLOCKS = 64
+# Lists of up to so many documents are compared pair by pair, longer ones by way of their first member.
+FEW = 8
 
 
 def _shingle_counts(docs: DataFrame, width: int) -> np.ndarray:
@@ -160,27 +162,36 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         .agg(F.count(F.lit(1)).alias("members"), F.min(F.struct("at", "n", "id")).alias("first"))
         .where(F.col("members") > 1)
     )
-    shared = entries.join(lists.select("shingle", "first"), "shingle").checkpoint()
-
-    def possible(n: Column, at: Column, m: Column, at_m: Column) -> Column:
-        """Whether sets can share enough if what they share starts no earlier than at these places."""
-        return F.least(n - at, m - at_m) >= _needed(n, m, percent)
+    shared = entries.join(lists, "shingle").checkpoint()
+    few, many = shared.where(F.col("members") <= FEW), shared.where(F.col("members") > FEW)
 
     def closest(pairs: DataFrame) -> DataFrame:
+        """Pairs that can share enough, as what they share starts at the first shingle found in both.
+
+        A pair's first common shingle lies in a list of few or of many
+        members, so the search of either kind judges its own pairs rightly.
+        """
         first = pairs.groupBy("a", "b").agg(*(F.min(c).alias(c) for c in ("n", "m", "at", "at_m")))
-        return first.where(possible(F.col("n"), F.col("at"), F.col("m"), F.col("at_m"))).select("a", "b")
+        left = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("at_m"))
+        return first.where(left >= _needed(F.col("n"), F.col("m"), percent)).select("a", "b")
 
-    with_first = shared.where(F.col("id") != F.col("first.id")).select(
-        F.col("id").alias("a"), F.col("first.id").alias("b"), "n", F.col("first.n").alias("m"), "at", F.col("first.at").alias("at_m")
+    def paired(x: str, y: str) -> list[Column]:
+        columns = {"a": f"{x}.id", "b": f"{y}.id", "n": f"{x}.n", "m": f"{y}.n", "at": f"{x}.at", "at_m": f"{y}.at"}
+        return [F.col(c).alias(name) for name, c in columns.items()]
+
+    in_few = few.alias("x").join(few.alias("y"), (F.col("x.shingle") == F.col("y.shingle")) & (F.col("x.id") < F.col("y.id")))
+    with_first = many.alias("x").where(F.col("id") != F.col("first.id"))
+    candidates = (
+        closest(in_few.select(*paired("x", "y"))).union(closest(with_first.select(*paired("x", "first")))).distinct().checkpoint()
     )
-    candidates = shared.select("id").distinct()
-    sets = _sets_of(docs, candidates, width).checkpoint()
-    links = _linked(closest(with_first), sets, percent).checkpoint()
+    ids = candidates.select(F.col("a").alias("id")).union(candidates.select("b")).union(many.select("id")).distinct()
+    sets = _sets_of(docs, ids, width).checkpoint()
+    links = _linked(candidates, sets, percent).checkpoint()
     groups = connected(links)
 
-    # What is left: members of a list that are not in the group of most of its members.
+    # What is left: members of a long list that are not in the group of most of its members.
     placed = (
-        shared.join(groups, "id", "left")
+        many.join(groups, "id", "left")
         .withColumn("group", F.coalesce("component", "id"))
         .select("shingle", "id", "n", "at", "group")
     )
@@ -213,10 +224,7 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         & (F.col("x.group") != F.col("y.group"))
         & ((F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
         & (F.least("x.common", "y.common") >= _needed(F.col("x.n"), F.col("y.n"), percent)),
-    ).select(
-        F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("x.n").alias("n"), F.col("y.n").alias("m"),
-        F.col("x.at").alias("at"), F.col("y.at").alias("at_m"),
-    )
+    ).select(*paired("x", "y"))
     rest = _linked(closest(more), sets, percent)
     groups = connected(links.union(rest))
 
