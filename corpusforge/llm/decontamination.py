@@ -119,7 +119,9 @@ def fit_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, pas
 
         basis = _sum(texts.mapInArrow(multiply, "block int, part binary")).reshape(basis.shape)
     directions, strengths, _ = np.linalg.svd(basis, full_matrices=False)
-    damped = directions / np.sqrt(np.maximum(strengths, 1e-6 * strengths[0] + 1e-12))
+    # A passage like no other has strength 1; weaker directions only tell its variants apart.
+    real = strengths > 1e-6 * strengths[0]
+    damped = directions[:, real] / np.sqrt(np.maximum(strengths[real], 1))
     vectors = (damped * weights[:, None]).astype(np.float32)
     vectors[n] = 0
     lengths = np.linalg.norm(vectors[:n], axis=1)

@@ -12,7 +12,6 @@ and language, and the rates are then rounded to whole copies.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from corpusforge.llm.text import row_key, whole_text
-from corpusforge.session import checkpoint_root
+from corpusforge.session import checkpoint_root, ship_package
 
 SALTS = 64
 
@@ -85,19 +84,17 @@ def balanced_rates(cells: DataFrame, max_copies: int, tolerance: float = 1e-3) -
             return state.withColumn("rate", F.least(F.exp("log_rate"), limit)).select("source", "lang", "rate")
 
 
-def _copies_of_source(sizes: pd.DataFrame) -> pd.DataFrame:
+def _copies_of_source(sizes: pd.DataFrame, max_copies: int) -> pd.DataFrame:
     """Whole copies for a source's documents, one row per language and size, longest first.
 
     What rounding gives or takes away is carried on to the next shorter
-    documents, so a source misses its target by less than its shortest ones.
+    documents, so a source misses its target by about its shortest ones.
     """
     sizes = sizes.sort_values(["size", "lang"], ascending=[False, True], na_position="last")
     carried, copies = 0.0, []
     for size, n, rate in zip(sizes["size"], sizes["n"], sizes["rate"], strict=True):
-        least = math.floor(rate + 1e-9)
-        most = least if rate - least < 1e-9 else least + 1
         wanted = rate * n + (carried / size if size else 0.0)
-        total = min(max(round(wanted), least * n), most * n)
+        total = min(max(round(wanted), 0), max_copies * n)
         carried += (rate * n - total) * size
         copies.append(total)
     return sizes.assign(total=copies)[["source", "lang", "size", "n", "total"]]
@@ -116,6 +113,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
     once.  An empty table gives an empty table.
     """
     checkpoint_root(docs.sparkSession)
+    ship_package(docs.sparkSession)
     key = row_key(F.col("doc_id"), F.col("text"))
     sized = (
         docs.select(
@@ -140,7 +138,7 @@ def mix_documents(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), max_cop
         sizes["source"], sizes["lang"], "size", "n", "rate"
     )
     rounded = rated.groupBy("source").applyInPandas(
-        _copies_of_source, "source string, lang string, size long, n long, total long"
+        lambda sizes: _copies_of_source(sizes, max_copies), "source string, lang string, size long, n long, total long"
     )
     # A large group of equal sizes is dealt out by salt, so that ranks are only needed within one salt.
     earlier = Window.partitionBy("source", "lang", "size").orderBy("salt").rowsBetween(Window.unboundedPreceding, -1)
