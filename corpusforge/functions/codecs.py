@@ -77,7 +77,7 @@ def _decode_one(raw: bytes, encoding: str | None) -> str | None:
     """Strictly decode ``raw`` in ``encoding``; None for bad bytes or an unknown name."""
     if raw is None or encoding is None:
         return None
-    name = encoding.strip().lower()
+    name = encoding.lower()
     try:
         if name == "utf-16":
             # Byte order from a leading byte-order mark, which is dropped; else little-endian.

@@ -22,7 +22,7 @@ def _keys_of(line: str | None) -> list[str] | None:
         return None
     try:
         value = json.loads(line)
-    except ValueError:
+    except (ValueError, RecursionError):
         return None
     return list(value) if isinstance(value, dict) else None
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from corpusforge.session import checkpoint_root
 
 
-def repo_blob_components(files: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def repo_blob_components(files: DataFrame) -> DataFrame:
     """One row per repository: ``repo_name``, ``family`` (smallest member) and ``family_size``."""
     spark = files.sparkSession
     checkpoint_root(spark)
@@ -28,7 +28,7 @@ def repo_blob_components(files: DataFrame, max_rounds: int = 1000) -> DataFrame:
     # A blob held by a single repository links nothing; only shared blobs carry labels.
     shared = pairs.groupBy("id").agg(F.count(F.lit(1)).alias("_holders")).where(F.col("_holders") >= 2)
     edges = pairs.join(shared.select("id"), "id", "left_semi").checkpoint()
-    for _ in range(max_rounds):
+    while True:
         per_blob = edges.join(labels, "repo_name").groupBy("id").agg(F.min("family").alias("blob_family"))
         per_repo = edges.join(per_blob, "id").groupBy("repo_name").agg(F.min("blob_family").alias("reached"))
         reached = F.coalesce(F.col("reached"), F.col("family"))
@@ -48,7 +48,5 @@ def repo_blob_components(files: DataFrame, max_rounds: int = 1000) -> DataFrame:
         labels = step.select("repo_name", "family")
         if progress.get["moved"] == 0:
             break
-    else:
-        raise RuntimeError(f"repository families did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("family").agg(F.count(F.lit(1)).cast("bigint").alias("family_size"))
     return labels.join(sizes, "family").select("repo_name", "family", "family_size")

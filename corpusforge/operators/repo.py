@@ -38,28 +38,6 @@ def dedup_by_blob(files: DataFrame) -> DataFrame:
     )
 
 
-def candidate_files(files: DataFrame, extensions: Iterable[str] = _ALL_REPO_EXTENSIONS,
-                    ignore_case: bool = False, max_broadcast_ids: int = 1_000_000) -> DataFrame:
-    """File rows of the blob ids that have at least one path with a wanted suffix.
-
-    Deduplication keeps the greatest path of every blob and only then tests
-    the suffix, so a blob none of whose paths has the suffix can never
-    survive.  Dropping its rows first gives the same result and shrinks the
-    dedup window and its shuffle to the blobs that matter.
-
-    The reduction is only worth it as a map-side filter: a shuffled semi-join
-    would move every row of a very common blob to one task before the window
-    could cut it down.  So the candidate ids are counted first (the count
-    stops after ``max_broadcast_ids + 1``) and broadcast when they fit; when
-    they do not, the rows are returned unchanged and the window's partial
-    limit does the reduction.
-    """
-    ids = files.where(has_suffix("path", extensions, ignore_case)).select("id").distinct()
-    if ids.limit(max_broadcast_ids + 1).count() > max_broadcast_ids:
-        return files
-    return files.join(F.broadcast(ids), "id", "left_semi")
-
-
 def filter_path_suffix(
     files: DataFrame, extensions: Iterable[str] = _ALL_REPO_EXTENSIONS, ignore_case: bool = False, path_col: str = "path"
 ) -> DataFrame:

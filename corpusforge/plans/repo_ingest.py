@@ -19,7 +19,6 @@ from corpusforge.functions.paths import language_of, path_extension
 from corpusforge.operators.gate import with_gate
 from corpusforge.operators.partitioning import spread
 from corpusforge.operators.repo import (
-    candidate_files,
     decode_content,
     dedup_by_blob,
     filter_path_suffix,
@@ -57,7 +56,7 @@ def repo_outcomes(tables: RepoTables, cfg: CorpusConfig = CorpusConfig()) -> Dat
     large the license table.
     """
     exts, fold = cfg.repo_extension_list, cfg.suffix_ignore_case
-    kept = filter_path_suffix(dedup_by_blob(candidate_files(tables.files, exts, fold)), exts, fold)
+    kept = filter_path_suffix(dedup_by_blob(tables.files), exts, fold)
     texts = repo_texts(tables, kept.select("id"), cfg)
     licensed = join_licenses(kept, tables.licenses)
     joined = join_contents(licensed, texts)

@@ -21,7 +21,7 @@ from corpusforge.functions.paths import ascii_lower, extension_allowed, has_suff
 from corpusforge.functions.text import line_count
 from corpusforge.operators.catalog import join_on_object, open_keys
 from corpusforge.operators.partitioning import spread_keys
-from corpusforge.operators.repo import candidate_files, dedup_by_blob
+from corpusforge.operators.repo import dedup_by_blob
 from corpusforge.schema import CORPUS_COLUMNS
 from corpusforge.session import ship_package
 
@@ -91,9 +91,9 @@ def published_repeats(published: DataFrame) -> DataFrame:
 def orphan_objects(catalog: DataFrame, blob_store: DataFrame, files: DataFrame, contents: DataFrame) -> DataFrame:
     """Stored objects no catalog row names and repository blobs no file names (anti-joins on ids only)."""
     store = blob_store.select(F.col("blob_id").alias("id")).join(
-        catalog.select(F.col("blob_id").alias("id")), "id", "left_anti"
+        catalog.select(F.col("blob_id").alias("id")).distinct(), "id", "left_anti"
     )
-    repo = contents.select("id").join(files.select("id"), "id", "left_anti")
+    repo = contents.select("id").join(files.select("id").distinct(), "id", "left_anti")
     return store.select(F.lit("store_object").alias("kind"), "id").unionByName(
         repo.select(F.lit("repo_blob").alias("kind"), "id")
     )
@@ -157,7 +157,7 @@ def suffix_case_misses(files: DataFrame, extensions: Iterable[str] = _REPO_EXTS)
     """Deduplicated files whose suffix matches only when ASCII case is ignored, per extension."""
     exts = list(extensions)
     # Only blobs with some path matching ignoring case can have a kept path that does.
-    kept = dedup_by_blob(candidate_files(files, exts, ignore_case=True))
+    kept = dedup_by_blob(files)
     lowered = ascii_lower("path")
     matched = F.coalesce(*[F.when(lowered.endswith("." + e), F.lit(e)) for e in exts])
     return (
@@ -215,8 +215,7 @@ def fork_path_ties(files: DataFrame) -> DataFrame:
 def lost_by_dedup_order(files: DataFrame, extensions: Iterable[str] = _REPO_EXTS) -> DataFrame:
     """Blobs whose kept (greatest) path fails the suffix test while another path passes."""
     exts = list(extensions)
-    # Blobs without any passing path cannot qualify; drop their rows before grouping.
-    per_blob = candidate_files(files, exts).groupBy("id").agg(
+    per_blob = files.groupBy("id").agg(
         F.max("path").alias("kept_path"),
         F.count_distinct(F.when(has_suffix("path", exts), F.col("path"))).cast("bigint").alias("n_passing"),
     )

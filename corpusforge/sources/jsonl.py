@@ -18,6 +18,8 @@ from corpusforge.schema import CORPUS_SCHEMA
 from corpusforge.session import path_exists, ship_package
 
 JSONL_SUFFIX = ".jsonl"
+# Spark's readers refuse texts over 20 million characters unless told otherwise.
+MAX_STRING = "2147483647"
 
 # Write options of every JSONL sink: keep NULL fields, and commit task output
 # only when the job commits (the classic two-phase file committer).
@@ -73,6 +75,7 @@ def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: T.StructType =
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
         .option("allowSingleQuotes", "false")
+        .option("maxStringLen", MAX_STRING)
         .json(checked)
     )
     if with_source_file:
@@ -85,7 +88,7 @@ def parse_jsonl_lines(lines: DataFrame, schema: T.StructType = CORPUS_SCHEMA, li
 
     ``lines`` keeps its other columns (such as the file and line number).
     """
-    parsed = F.from_json(F.col(line_col), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false"})
+    parsed = F.from_json(F.col(line_col), schema, {"mode": "FAILFAST", "allowSingleQuotes": "false", "maxStringLen": MAX_STRING})
     others = [F.col(c) for c in lines.columns if c != line_col]
     return lines.select(parsed.alias("_row"), *others).select("_row.*", *others)
 
@@ -126,7 +129,7 @@ def write_jsonl(df: DataFrame, path: str) -> None:
 
 def read_corpus_jsonl(spark: SparkSession, path: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
     """Read JSONL written by :func:`write_jsonl` with an explicit schema."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("maxStringLen", MAX_STRING).json(path)
 
 
 # Characters Spark escapes in partition directory names.
@@ -180,4 +183,4 @@ def write_jsonl_by_language(df: DataFrame, root: str, languages: Iterable[str] |
 def read_jsonl_partitioned(spark: SparkSession, root: str, schema: T.StructType, column: str) -> DataFrame:
     """Read every partition written by :func:`write_jsonl_partitioned`, with ``column`` restored."""
     full = T.StructType([f for f in schema.fields if f.name != column] + [T.StructField(column, T.StringType())])
-    return spark.read.schema(full).option("mode", "FAILFAST").json(root)
+    return spark.read.schema(full).option("mode", "FAILFAST").option("maxStringLen", MAX_STRING).json(root)

@@ -129,7 +129,7 @@ def gunzip(payload):
 def decode(raw, enc):
     if raw is None or enc is None:
         return None
-    name = enc.strip().lower()
+    name = enc.lower()
     try:
         if name == "utf-16":
             if raw[:2] == b"\xff\xfe":
