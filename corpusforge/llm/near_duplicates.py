@@ -165,15 +165,22 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
     shared = entries.join(lists, "shingle").checkpoint()
     few, many = shared.where(F.col("members") <= FEW), shared.where(F.col("members") > FEW)
 
+    def enough_left(n: str, at: str, m: str, at_m: str) -> Column:
+        """Whether sets of sizes ``n, m`` can share enough from these places on.
+
+        What two sets share starts at the first shingle found in both, so a
+        similar pair passes there; it may fail at shingles that follow.
+        """
+        return F.least(F.col(n) - F.col(at), F.col(m) - F.col(at_m)) >= _needed(F.col(n), F.col(m), percent)
+
     def closest(pairs: DataFrame) -> DataFrame:
-        """Pairs that can share enough, as what they share starts at the first shingle found in both.
+        """Pairs that can share enough, each once.
 
         A pair's first common shingle lies in a list of few or of many
         members, so the search of either kind judges its own pairs rightly.
         """
         first = pairs.groupBy("a", "b").agg(*(F.min(c).alias(c) for c in ("n", "m", "at", "at_m")))
-        left = F.least(F.col("n") - F.col("at"), F.col("m") - F.col("at_m"))
-        return first.where(left >= _needed(F.col("n"), F.col("m"), percent)).select("a", "b")
+        return first.where(enough_left("n", "at", "m", "at_m")).select("a", "b")
 
     def paired(x: str, y: str) -> list[Column]:
         columns = {"a": f"{x}.id", "b": f"{y}.id", "n": f"{x}.n", "m": f"{y}.n", "at": f"{x}.at", "at_m": f"{y}.at"}
@@ -223,7 +230,8 @@ def near_duplicate_groups(docs: DataFrame, width: int = 5, percent: int = 80) ->
         (F.col("x.shingle") == F.col("y.shingle"))
         & (F.col("x.group") != F.col("y.group"))
         & ((F.col("y.group") == F.col("y.main")) | (F.col("x.id") < F.col("y.id")))
-        & (F.least("x.common", "y.common") >= _needed(F.col("x.n"), F.col("y.n"), percent)),
+        & (F.least("x.common", "y.common") >= _needed(F.col("x.n"), F.col("y.n"), percent))
+        & enough_left("x.n", "x.at", "y.n", "y.at"),
     ).select(*paired("x", "y"))
     rest = _linked(closest(more), sets, percent)
     groups = connected(links.union(rest))
