@@ -27,6 +27,28 @@ def _keys_of(line: str | None) -> list[str] | None:
     return list(value) if isinstance(value, dict) else None
 
 
+def _fits(value: object, kind: T.DataType) -> bool:
+    if value is None:
+        return True
+    if isinstance(kind, T.ArrayType):
+        return isinstance(value, list) and all(_fits(v, kind.elementType) for v in value)
+    if isinstance(kind, T.IntegralType):
+        return isinstance(value, int) and not isinstance(value, bool)
+    return isinstance(value, str) or not isinstance(kind, T.StringType)
+
+
+def conflicting_fields(line: str | Column, schema: T.StructType) -> Column:
+    """Columns of ``schema`` for which a line with one JSON object holds text, numbers or lists of another type."""
+    kinds = {f.name: f.dataType for f in schema.fields}
+
+    @pandas_udf(T.ArrayType(T.StringType()))
+    def conflicts(lines: pd.Series) -> pd.Series:
+        rows = map(json.loads, lines)
+        return pd.Series([[n for n, kind in kinds.items() if not _fits(row.get(n), kind)] for row in rows], dtype=object)
+
+    return conflicts(F.col(line) if isinstance(line, str) else line)
+
+
 @pandas_udf(T.ArrayType(T.StringType()))
 def _object_keys(lines: pd.Series) -> pd.Series:
     return pd.Series([_keys_of(v) for v in lines], dtype=object)

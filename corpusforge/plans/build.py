@@ -171,12 +171,14 @@ def build_corpus(
     """Build the corpus and write it as JSONL to ``output``, replacing earlier output.
 
     ``languages=None`` means the three default catalog languages and ``[]``
-    none; a language listed twice contributes twice.  Repository rows are
-    included when ``repo_tables`` is given.  The output location only ever
-    shows a complete run: task files are committed when the whole job
-    commits, and a rerun replaces the output as a whole.
+    none, as does a missing ``catalog``; a language listed twice contributes
+    twice.  Repository rows are included when ``repo_tables`` is given.  The
+    output location only ever shows a complete run that passed the check of
+    unreadable objects; until then it keeps the earlier corpus.
     """
-    langs = language_list(DEFAULT_LANGUAGES if languages is None else languages)
+    if languages is None:
+        languages = DEFAULT_LANGUAGES if catalog is not None else []
+    langs = language_list(languages)
     cat, repo = corpus_frames(catalog, blob_store, repo_tables, langs, cfg)
     groups = list(dict.fromkeys(langs))
     cat_obs = repo_obs = None
@@ -186,17 +188,19 @@ def build_corpus(
     if repo is not None:
         repo_obs = Observation("repo_outcomes")
         repo = repo.observe(repo_obs, *_report_metrics([None], None))
-    write_jsonl(assemble_corpus(cat, repo, spark, cfg), output)
-
     rows = []
-    if cat_obs is not None:
-        got = cat_obs.get
-        for gi, g in enumerate(groups):
-            rows.append((SOURCE_CATALOG, g, int(got[f"g{gi}_kept"]), *[int(got[f"g{gi}_{r}"]) for r in REJECT_REASONS]))
-    if repo_obs is not None:
-        got = repo_obs.get
-        rows.append((SOURCE_REPO_TABLES, None, int(got["g0_kept"]), *[int(got[f"g0_{r}"]) for r in REJECT_REASONS]))
-    check_unreadable(rows, cfg.max_unreadable_fraction)
+
+    def check_outcomes() -> None:
+        if cat_obs is not None:
+            got = cat_obs.get
+            for gi, g in enumerate(groups):
+                rows.append((SOURCE_CATALOG, g, int(got[f"g{gi}_kept"]), *[int(got[f"g{gi}_{r}"]) for r in REJECT_REASONS]))
+        if repo_obs is not None:
+            got = repo_obs.get
+            rows.append((SOURCE_REPO_TABLES, None, int(got["g0_kept"]), *[int(got[f"g0_{r}"]) for r in REJECT_REASONS]))
+        check_unreadable(rows, cfg.max_unreadable_fraction)
+
+    write_jsonl(assemble_corpus(cat, repo, spark, cfg), output, check_outcomes)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
     corpus = read_corpus_jsonl(spark, output)
     return BuildResult(output, corpus, report, corpus_counts(corpus, langs, repo_tables is not None))

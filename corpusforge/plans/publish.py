@@ -11,8 +11,10 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from corpusforge.functions.json_lines import conflicting_fields
 from corpusforge.schema import CORPUS_SCHEMA
 from corpusforge.sources.jsonl import read_jsonl
 from corpusforge.sources.published import read_published, read_published_or_empty, write_published
@@ -39,12 +41,14 @@ def check_compatible(existing: T.StructType, new: T.StructType) -> None:
         raise TypeError("conflicting column types: " + "; ".join(conflicts))
 
 
-def append_rows(existing: DataFrame | None, new: DataFrame) -> DataFrame:
-    """Published rows followed by new rows; just the new rows when nothing is published."""
-    if existing is None:
-        return new
-    check_compatible(existing.schema, new.schema)
-    return existing.unionByName(new, allowMissingColumns=True)
+def check_values(lines: DataFrame, schema: T.StructType) -> None:
+    """Raise ``TypeError`` when some JSON line (column ``value``) holds a value of another type than its column.
+
+    Spark's reader would turn numbers and objects into text without a word.
+    """
+    found = lines.select(conflicting_fields("value", schema).alias("names")).where(F.size("names") > 0).first()
+    if found:
+        raise TypeError("values of another type than their column: " + ", ".join(found["names"]))
 
 
 def publish_corpus(spark: SparkSession, paths: Sequence[str], target: str,
@@ -52,11 +56,13 @@ def publish_corpus(spark: SparkSession, paths: Sequence[str], target: str,
     """Append the rows of ``paths`` to the dataset at ``target``; returns the dataset after.
 
     Fails before writing anything when a path is missing
-    (``FileNotFoundError``), is not a ``.jsonl`` file (``ValueError``), or a
-    column type conflicts with the published one (``TypeError``).  A line that
-    is not one JSON object fails the write, which then commits nothing.
+    (``FileNotFoundError``), is not a ``.jsonl`` file or holds a line that is
+    not one JSON object (``ValueError``), or a column's type or one of its
+    values conflicts with the published type (``TypeError``).
     """
     new = read_jsonl(spark, paths, schema)
+    if paths:
+        check_values(spark.read.text(list(paths)), schema)
     existing = read_published(spark, target)
     if existing is not None:
         check_compatible(existing.schema, new.schema)

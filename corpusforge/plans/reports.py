@@ -69,22 +69,16 @@ def catalog_repeated_rows(catalog: DataFrame) -> DataFrame:
 def published_repeats(published: DataFrame) -> DataFrame:
     """Published rows that occur more than once (all 13 columns equal, NULL equal to NULL).
 
-    Rows are first counted by a 96-bit hash of all their columns (xxHash64
-    and Murmur3 side by side), which shuffles 12 bytes per row; only rows
-    whose hash repeats are then grouped by their full values, so the exact
-    comparison sees few rows and a hash collision can only cost work, never a
-    wrong answer.
+    Rows are grouped once by the SHA-256 of all their columns, so their texts
+    are read but never shuffled.
     """
-    cols = list(CORPUS_COLUMNS)
-    digest = F.struct(F.xxhash64(*cols).alias("x"), F.hash(*cols).alias("m"))
-    rows = published.select(*cols, digest.alias("_digest"))
-    repeated = rows.groupBy("_digest").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select("_digest")
+    shown = ["repo_name", "file_path", "source", "num_tokens"]
+    row = F.to_json(F.struct(*CORPUS_COLUMNS), {"ignoreNullFields": "false"})
     return (
-        rows.join(repeated, "_digest", "left_semi")
-        .groupBy(*cols)
+        published.groupBy(F.sha2(row, 256).alias("digest"), *shown)
         .agg(F.count(F.lit(1)).cast("bigint").alias("copies"))
         .where(F.col("copies") >= 2)
-        .select("repo_name", "file_path", "source", "num_tokens", "copies")
+        .select(*shown, "copies")
     )
 
 
@@ -242,18 +236,16 @@ def commit_month_counts(catalog_corpus: DataFrame) -> DataFrame:
 
 
 def cross_source_overlap(corpus: DataFrame) -> DataFrame:
-    """Texts that reach the corpus from both sources, compared exactly.
+    """Texts that reach the corpus from both sources, told apart by their SHA-256.
 
-    One pass over the corpus, grouped by the full text: the corpus is usually
-    computed from the raw inputs, so reading it twice (for instance to find
-    candidates by digest first) would repeat every fetch and decode.  Partial
+    One pass over the corpus that shuffles digests, not texts.  Partial
     aggregation collapses repeated texts before the shuffle, so a text held
     by very many rows moves once per input partition.
     """
     stack = F.col("source") == F.lit(SOURCE_CATALOG)
     repo = F.col("source") == F.lit(SOURCE_REPO_TABLES)
     per_text = (
-        corpus.groupBy("content")
+        corpus.groupBy(F.sha2("content", 256).alias("digest"))
         .agg(F.count_if(stack).alias("s"), F.count_if(repo).alias("b"))
         .where((F.col("s") > 0) & (F.col("b") > 0))
     )

@@ -59,6 +59,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def rename_path(spark: SparkSession, old: str, new: str) -> None:
+    """Rename a file or folder through the cluster's Hadoop file system."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    fs = path(old).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.rename(path(old), path(new)):
+        raise OSError(f"could not rename {old} to {new}")
+
+
 _SHIPPED: set[str] = set()
 
 

@@ -1,12 +1,14 @@
 """JSONL files: the corpus interchange format.
 
-Writers keep NULL fields (written as ``null``) and replace earlier output as a
-whole through Spark's file commit protocol: task files become visible only
-when the whole job commits, so a stopped write leaves nothing readable behind.
+Writers keep NULL fields (written as ``null``).  A corpus is written to a new
+folder that takes the output's place only when it is complete, so a stopped or
+failed write leaves the earlier corpus as it was.
 """
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from typing import Iterable, Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -15,7 +17,7 @@ from pyspark.sql import types as T
 
 from corpusforge.functions.json_lines import json_object_keys_strict
 from corpusforge.schema import CORPUS_SCHEMA
-from corpusforge.session import path_exists, ship_package
+from corpusforge.session import path_exists, rename_path, ship_package
 
 JSONL_SUFFIX = ".jsonl"
 # Spark's readers refuse texts over 20 million characters unless told otherwise.
@@ -69,8 +71,7 @@ def read_jsonl(spark: SparkSession, paths: Sequence[str], schema: T.StructType =
     if not checked:
         return spark.createDataFrame([], schema)
     if validate:
-        text = spark.read.text(checked).where(F.length(F.trim(F.col("value"))) > 0)
-        require_json_objects(text, "value", "the JSONL input")
+        require_json_objects(spark.read.text(checked), "value", "the JSONL input")
     df = (
         spark.read.schema(schema)
         .option("mode", "FAILFAST")
@@ -119,12 +120,23 @@ def read_jsonl_lines(lines: DataFrame, paths: Sequence[str] | None = None, schem
     return parse_jsonl_lines(staged, schema)
 
 
-def write_jsonl(df: DataFrame, path: str) -> None:
-    """Write one JSON object per row to ``path``, replacing what was there.
+def write_jsonl(df: DataFrame, path: str, check: Callable[[], None] | None = None) -> None:
+    """Write one JSON object per row to ``path``, in place of what was there.
+
+    The rows go to ``<path>-new-<id>`` first.  When all are written and
+    ``check`` raises nothing, an earlier output moves to ``<path>-before-<id>``,
+    which is the owner's to delete, and the new one takes its place.
 
     NULL fields are written as ``null``; no rows still creates an empty output.
     """
-    df.write.mode("overwrite").options(**_WRITE_OPTIONS).json(path)
+    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
+    path = path.rstrip("/")
+    df.write.options(**_WRITE_OPTIONS).json(f"{path}-new-{run}")
+    if check:
+        check()
+    if path_exists(spark, path):
+        rename_path(spark, path, f"{path}-before-{run}")
+    rename_path(spark, f"{path}-new-{run}", path)
 
 
 def read_corpus_jsonl(spark: SparkSession, path: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
@@ -170,7 +182,8 @@ def write_jsonl_partitioned(df: DataFrame, root: str, column: str, values: Itera
     empty_schema = T.StructType([f for f in df.schema.fields if f.name != column])
     for v, n in counts.items():
         if n == 0:
-            write_jsonl(spark.createDataFrame([], empty_schema), f"{root.rstrip('/')}/{partition_dir(column, v)}")
+            empty = spark.createDataFrame([], empty_schema)
+            empty.write.mode("overwrite").options(**_WRITE_OPTIONS).json(f"{root.rstrip('/')}/{partition_dir(column, v)}")
     return counts
 
 

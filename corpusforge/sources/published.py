@@ -9,21 +9,21 @@ from pyspark.sql import types as T
 from corpusforge.schema import CORPUS_SCHEMA
 
 
-def _is_missing_path(err: AnalysisException) -> bool:
-    cond = getattr(err, "getCondition", None) or getattr(err, "getErrorClass")
-    return cond() == "PATH_NOT_FOUND"
+def _holds_nothing(err: AnalysisException) -> bool:
+    """Whether a read failed for want of the folder, or of any data file in it (a first append that failed)."""
+    return err.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 
 
 def read_published(spark: SparkSession, target: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame | None:
-    """The published rows, or ``None`` when nothing exists at ``target``.
+    """The published rows, or ``None`` when ``target`` holds no data files.
 
-    Only a missing location counts as "not published yet"; any other failure
-    is raised, so a transient error can never make earlier rows disappear.
+    Only a missing or empty location counts as "not published yet"; any other
+    failure is raised, so a transient error can never make earlier rows disappear.
     """
     try:
         return spark.read.option("mergeSchema", "true").parquet(target)
     except AnalysisException as err:
-        if _is_missing_path(err):
+        if _holds_nothing(err):
             return None
         raise
 

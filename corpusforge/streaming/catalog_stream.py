@@ -8,10 +8,10 @@ Catalog files land in a folder over time.  Two streaming jobs read them:
   ``batch_id=<n>`` folder, replacing it if the batch is replayed after a
   restart, so the output holds every batch exactly once.
 * :func:`start_catalog_counts` keeps running per-(language, visit day) row
-  and byte counts.  The watermark trails the newest visit time by the
-  allowed lateness, so rows up to that late still count in their own day and
-  older days' state is dropped.  Each micro-batch appends the groups it
-  changed; the latest version of each group is the current count.
+  and byte counts.  Rows count in their own day however late they arrive: the
+  state is one small row per language and day, so it is kept for good.  Each
+  micro-batch appends the groups it changed; the latest version of each group
+  is the current count.
 
 Progress lives in the checkpoint folder, so a stopped job resumes where it
 left off.
@@ -95,28 +95,18 @@ def start_catalog_counts(
     source: str,
     output: str,
     checkpoint: str,
-    lateness: str = "30 days",
     schema: T.StructType | None = None,
     max_files_per_trigger: int = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the running (language, visit day) counts; late rows within ``lateness`` still count."""
-    visit = F.col("visit_date").cast("timestamp_ntz")
+    """Start the running (language, visit day) counts, which include rows of any age."""
     rows = catalog_stream(spark, source, schema, max_files_per_trigger).select(
         "language",
-        F.to_date(visit).alias("visit_day"),
-        # Watermarks need a zoned timestamp: read the wall-clock value as UTC,
-        # so day windows line up with calendar days whatever the session zone.
-        F.make_timestamp(
-            F.year(visit), F.month(visit), F.dayofmonth(visit), F.hour(visit), F.minute(visit), F.second(visit),
-            F.lit("UTC"),
-        ).alias("event_time"),
+        F.to_date(F.col("visit_date").cast("timestamp_ntz")).alias("visit_day"),
         "length_bytes",
     )
-    counts = (
-        rows.withWatermark("event_time", lateness)
-        .groupBy("language", "visit_day", F.window("event_time", "1 day").alias("day"))
-        .agg(F.count(F.lit(1)).alias("n_rows"), F.sum("length_bytes").alias("n_bytes"))
+    counts = rows.groupBy("language", "visit_day").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.sum("length_bytes").alias("n_bytes")
     )
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:

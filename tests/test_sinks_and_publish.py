@@ -265,3 +265,49 @@ def test_published_repeats_are_exact(spark):
     ]
     got = [tuple(r) for r in published_repeats(spark.createDataFrame(rows, CORPUS_SCHEMA)).collect()]
     assert got == [("o/r", "a.jcl", "bigquery", 1, 2)]
+
+
+def test_failed_write_or_check_keeps_the_earlier_corpus(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from corpusforge.config import CorpusConfig
+    from corpusforge.plans.build import UnreadableCatalogError
+
+    out = os.path.join(scratch, "corpus")
+    earlier = spark.createDataFrame([corpus_row()], CORPUS_SCHEMA)
+    write_jsonl(earlier, out)
+    failing = earlier.withColumn("content", F.raise_error(F.lit("stopped")).cast("string"))
+    with pytest.raises(Exception, match="stopped"):
+        write_jsonl(failing, out)
+    root = data_dir("sf0.01")
+    with pytest.raises(UnreadableCatalogError):
+        build_corpus(spark, out, read_catalog(spark, root), read_blob_store(spark, root).limit(0),
+                     cfg=CorpusConfig(max_unreadable_fraction=0.5))
+    assert read_corpus_jsonl(spark, out).count() == 1
+
+
+def test_build_from_repository_tables_alone(spark, scratch):
+    result = build_corpus(spark, os.path.join(scratch, "corpus"), repo_tables=read_repo_tables(spark, data_dir("sf0.001")))
+    assert {r["source"] for r in result.report.collect()} == {"bigquery"}
+
+
+@pytest.mark.parametrize("row", [{"repo_name": 123}, {"branch": {"x": 1}}, {"num_tokens": "abc"}, {"licenses": [1]}])
+def test_publish_refuses_values_of_other_types(spark, scratch, row):
+    # Made-up upload files for the test.
+    bad, good = (os.path.join(scratch, "in", name) for name in ("bad.jsonl", "good.jsonl"))
+    _write_jsonl_file(bad, [{"content": "x"}, row])
+    _write_jsonl_file(good, [{"content": "x", "licenses": None}])
+    target = os.path.join(scratch, "dataset")
+    os.makedirs(target)  # as a failed first append leaves it
+    with pytest.raises(TypeError):
+        publish_corpus(spark, [bad], target)
+    assert publish_corpus(spark, [good], target).count() == 1
+
+
+def test_publish_refuses_blank_lines(spark, scratch):
+    path = os.path.join(scratch, "in", "a.jsonl")
+    os.makedirs(os.path.dirname(path))
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write('{"content": "x"}\n\n{"content": "y"}\n')  # made up for the test
+    with pytest.raises(ValueError):
+        publish_corpus(spark, [path], os.path.join(scratch, "dataset"))
