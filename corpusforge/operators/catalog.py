@@ -17,7 +17,7 @@ from corpusforge.functions.codecs import decode_with_charset, gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
 from corpusforge.operators.gate import WHITESPACE, with_gate
-from corpusforge.operators.partitioning import spread, spread_keys
+from corpusforge.operators.partitioning import spread_keys
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_COLUMNS, PROJECTED_CATALOG_COLUMNS
 from corpusforge.session import ship_package
 
@@ -67,7 +67,7 @@ def fetch_blobs(rows: DataFrame, blob_store: DataFrame) -> DataFrame:
     """
     ship_package(rows.sparkSession)
     ids = spread_keys(rows.select("blob_id").distinct(), "blob_id")
-    store = spread(blob_store.select("blob_id", "payload"), "blob_id")
+    store = spread_keys(blob_store.select("blob_id", "payload"), "blob_id")
     raw = ids.join(store, "blob_id", "inner").select(
         F.col("blob_id").alias("_raw_blob_id"), gunzip(F.col("payload")).alias("raw")
     )
@@ -99,7 +99,7 @@ def open_keys(keys: DataFrame, blob_store: DataFrame) -> DataFrame:
     nothing is joined after it.
     """
     ship_package(keys.sparkSession)
-    store = spread(blob_store.select("blob_id", "payload"), "blob_id")
+    store = spread_keys(blob_store.select("blob_id", "payload"), "blob_id")
     fetched = keys.join(store, "blob_id", "inner").select("blob_id", "src_encoding", "payload")
     # The key side is renamed so that names stay unambiguous in this self-join.
     k = keys.select(F.col("blob_id").alias("_k_blob_id"), F.col("src_encoding").alias("_k_src_encoding"))
@@ -155,7 +155,6 @@ def catalog_outcomes(
     limits: Limits = Limits(),
     tokenizer: str = WHITESPACE,
     allow_lists: Mapping[str, tuple[str, ...]] | None = CATALOG_EXTENSIONS,
-    broadcast_keys: bool = False,
     object_partitions: int | None = None,
 ) -> DataFrame:
     """Every scanned row with its counts and first failing test, and content when kept.
@@ -165,10 +164,6 @@ def catalog_outcomes(
     tested before any blob is fetched; ``allow_lists=None`` skips that test.
     Filtering the result on ``reject_reason IS NULL`` prunes the rejected
     branch and pushes the test into the per-object side of the join.
-
-    ``broadcast_keys`` is for callers whose rows have a known size bound,
-    such as a stream micro-batch: the key list is then broadcast and the
-    store is only scanned, never shuffled.
     """
     if allow_lists is None:
         ok = rows
@@ -177,11 +172,7 @@ def catalog_outcomes(
         checked = with_extension_check(rows, allow_lists, "_ext_ok")
         ok = checked.where(F.col("_ext_ok")).drop("_ext_ok")
         bad = checked.where(~F.col("_ext_ok")).drop("_ext_ok")
-    distinct_keys = ok.select("blob_id", "src_encoding").distinct()
-    if broadcast_keys:
-        keys = F.broadcast(distinct_keys)
-    else:
-        keys = spread_keys(distinct_keys, "blob_id", partitions=object_partitions)
+    keys = spread_keys(ok.select("blob_id", "src_encoding").distinct(), "blob_id", partitions=object_partitions)
     objects = open_objects(keys, blob_store, limits, tokenizer)
     # Rejected rows are only counted, so their text does not travel through the join-back.
     objects = objects.withColumn("content", F.when(F.col("reject_reason").isNull(), F.col("content")))

@@ -5,25 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 
-def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
-    """Hash-partition ``df`` on ``keys`` when its scan yields fewer splits than the cluster has cores.
-
-    Decoding and counting run in the tasks that read the blobs.  A large
-    input already has many splits and is left as it is (no extra shuffle);
-    a small table stored as one row group would otherwise be processed by a
-    single task.  Partitioning on the join key lets a later sort-merge join
-    reuse the partitioning.
-    """
-    spark = df.sparkSession
-    target = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    # The shuffle partition count, so that later joins on the same key line up.
-    return df.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")), *keys)
-
-
 def spread_keys(keys: DataFrame, *cols: str, partitions: int | None = None) -> DataFrame:
-    """Hash-partition a list of work keys over the configured shuffle partitions.
+    """Hash-partition work keys, or the rows they are joined with, over the configured shuffle partitions.
 
     The per-object work (gunzip, decoding, tokenizing) runs in the tasks that
     hold the keys.  A key list is small even when the objects behind it are

@@ -23,7 +23,6 @@ def catalog_tagged(
     languages: Iterable[str] = DEFAULT_LANGUAGES,
     cfg: CorpusConfig = CorpusConfig(),
     test_extension: bool = True,
-    broadcast_keys: bool = False,
 ) -> DataFrame:
     """Every scanned row with its outcome (``reject_reason`` NULL when kept).
 
@@ -34,7 +33,7 @@ def catalog_tagged(
     rows = catalog if "requested_language" in catalog.columns else scan_catalog(catalog, languages)
     return catalog_outcomes(
         rows, blob_store, cfg.limits, cfg.tokenizer, cfg.catalog_extensions if test_extension else None,
-        broadcast_keys, cfg.object_partitions,
+        cfg.object_partitions,
     )
 
 
@@ -43,14 +42,7 @@ def ingest_catalog(
     blob_store: DataFrame,
     languages: Iterable[str] = DEFAULT_LANGUAGES,
     cfg: CorpusConfig = CorpusConfig(),
-    broadcast_keys: bool = False,
 ) -> DataFrame:
-    """Corpus rows (``source = 'stack'``) of the requested catalog languages.
-
-    Set ``broadcast_keys`` only when the catalog rows have a known small bound
-    (see :func:`corpusforge.operators.catalog.catalog_outcomes`).
-    """
-    kept = catalog_tagged(catalog, blob_store, languages, cfg, True, broadcast_keys).where(
-        F.col("reject_reason").isNull()
-    )
+    """Corpus rows (``source = 'stack'``) of the requested catalog languages."""
+    kept = catalog_tagged(catalog, blob_store, languages, cfg).where(F.col("reject_reason").isNull())
     return normalize_catalog(project_catalog(kept))

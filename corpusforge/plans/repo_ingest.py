@@ -17,7 +17,7 @@ from corpusforge.config import HOST_URL, SOURCE_REPO_TABLES, CorpusConfig
 from corpusforge.functions.licensing import license_list, license_type
 from corpusforge.functions.paths import language_of, path_extension
 from corpusforge.operators.gate import with_gate
-from corpusforge.operators.partitioning import spread
+from corpusforge.operators.partitioning import spread_keys
 from corpusforge.operators.repo import (
     decode_content,
     dedup_by_blob,
@@ -38,7 +38,7 @@ def repo_texts(tables: RepoTables, kept_ids: DataFrame, cfg: CorpusConfig = Corp
     ``num_tokens`` and ``_gate_reason``.
     """
     blobs = filter_text_blobs(tables.contents.select("id", "content", "binary", "size"), cfg.limits.max_blob_size)
-    named = spread(blobs.select("id", "content"), "id").join(kept_ids, "id", "left_semi")
+    named = spread_keys(blobs.select("id", "content"), "id").join(kept_ids, "id", "left_semi")
     decoded = decode_content(named, "content", cfg.repo_content_format, cfg.repo_charset, "text", "decoded")
     return with_gate(decoded.select("id", "text"), "text", cfg.limits, cfg.tokenizer, "_gate_reason")
 

@@ -125,7 +125,8 @@ def write_jsonl(df: DataFrame, path: str, check: Callable[[], None] | None = Non
 
     The rows go to ``<path>-new-<id>`` first.  When all are written and
     ``check`` raises nothing, an earlier output moves to ``<path>-before-<id>``,
-    which is the owner's to delete, and the new one takes its place.
+    which is the owner's to delete, and the new one takes its place.  A write
+    that fails leaves its new folder behind and ``path`` untouched.
 
     NULL fields are written as ``null``; no rows still creates an empty output.
     """

@@ -69,9 +69,7 @@ def start_catalog_ingest(
         rows = batch.select(*CATALOG_COLUMNS).withColumn(
             "committer_date", F.col("committer_date").cast("timestamp_ntz")
         )
-        # A micro-batch holds at most max_files_per_trigger files, a known bound, so its
-        # object keys are broadcast and the store is scanned rather than shuffled.
-        ingest_catalog(rows, blob_store, langs, cfg, broadcast_keys=True).write.mode("overwrite").parquet(
+        ingest_catalog(rows, blob_store, langs, cfg).write.mode("overwrite").parquet(
             _batch_path(output, batch_id)
         )
 

@@ -64,14 +64,14 @@ def test_one_jcl_repository_file(spark):
     text = "\n".join(["two words"] * 20)
     tables = repo_tables(
         spark,
-        [("i1", "o/r", "test/file.jcl"), ("i2", "o/r", "one.jcl"), ("i3", "o/r", "bad.jcl"), ("i4", "n/l", "x.pli")],
-        [("i1", b64(text), False, 10), ("i2", b64("one line"), False, 10), ("i3", "!!!invalid base64!!!", False, 10),
+        [("i1", "o/r", "payroll/monthly.jcl"), ("i2", "o/r", "one.jcl"), ("i3", "o/r", "bad.jcl"), ("i4", "n/l", "x.pli")],
+        [("i1", b64(text), False, 10), ("i2", b64("one line"), False, 10), ("i3", "QUJD*REVG", False, 10),
          ("i4", b64("\x80\x81\x82\n" * 10), False, 10)],
         [("o/r", "MIT")],
     )
     rows = {r["file_path"]: r for r in ingest_repo_tables(tables).collect()}
-    assert set(rows) == {"test/file.jcl", "x.pli"}
-    r = rows["test/file.jcl"]
+    assert set(rows) == {"payroll/monthly.jcl", "x.pli"}
+    r = rows["payroll/monthly.jcl"]
     assert (r["language"], r["extension"], r["license_type"], r["licenses"], r["num_tokens"]) == (
         "JCL", "jcl", "permissive", ["MIT"], 40
     )
