@@ -42,7 +42,7 @@ def _fits(rule: Rule, host: Column, path: Column) -> Column:
 
 
 def _rank(hosts: DataFrame, links: DataFrame, start: str, damping: float, tolerance: float) -> DataFrame:
-    """Personalised PageRank from the weights in ``start`` until the moves in one step sum up to ``tolerance``.
+    """Personalised PageRank from the page counts in ``start`` until all later moves together stay within ``tolerance`` pages.
 
     ``links`` holds ``origin, target, share``, the shares of an origin adding
     up to 1.  Weight at hosts without links goes nowhere, so only weight that
@@ -63,7 +63,8 @@ def _rank(hosts: DataFrame, links: DataFrame, start: str, damping: float, tolera
             .observe(step, F.sum("moving").alias("moved"))
             .checkpoint()
         )
-        if (step.get["moved"] or 0.0) <= tolerance:
+        # Each step moves at most ``damping`` of the one before, which bounds the sum of all to come.
+        if damping * (step.get["moved"] or 0.0) <= (1 - damping) * tolerance:
             return rank.select("host", F.col("rank").alias(start))
 
 
@@ -78,6 +79,7 @@ def judge_pages(
     (from allowed pages) and distrust (from blocked pages, links reversed).
     The host is blocked when its distrust less its trust exceeds
     ``threshold`` of its visits, so a few blocked pages do not condemn a large host.
+    Ranks are exact to ``tolerance`` pages, however many other pages there are.
 
     Null or broken urls have an empty host and path, which no rule fits, and
     are allowed unless blocked pages link back to them.  Null html has no
@@ -108,13 +110,11 @@ def judge_pages(
         .checkpoint()
     )
     own = edges.where(F.col("target").isNull())
-    pages_in_all = own.agg(F.sum("n").alias("all"))
-    weight = {name: F.coalesce(F.col(c), F.lit(0)) / F.col("all") for name, c in (("visits", "n"), ("trust", "allowed"), ("distrust", "blocked"))}
+    weight = {name: F.coalesce(F.col(c), F.lit(0)).cast("double") for name, c in (("visits", "n"), ("trust", "allowed"), ("distrust", "blocked"))}
     links = edges.where(F.col("target").isNotNull() & (F.col("target") != F.col("host")))
     hosts = (
         own.select("host", "n", "allowed", "blocked")
         .join(links.select(F.col("target").alias("host")).distinct(), "host", "full")
-        .join(F.broadcast(pages_in_all))
         .select("host", *(w.alias(name) for name, w in weight.items()))
         .checkpoint()
     )
