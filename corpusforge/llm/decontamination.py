@@ -7,6 +7,10 @@ of its words'.  Passages that point in nearly the same direction as one of
 the benchmark are candidates.  A candidate counts as a leak when the words
 around it hold most of the item in order, its telling words (the answer)
 included, so passages with changed, added or left out words are found too.
+
+A short item says little about the direction of a whole passage.  Such items
+are looked up by their rarest word instead, wherever it stands, and compared
+with as many words around it as they have themselves.
 """
 
 from __future__ import annotations
@@ -26,6 +30,7 @@ from corpusforge.session import ship_package
 
 DIMENSIONS = 128
 PASSAGE = 32  # words; passages start every half of it
+SHORT = range(3, PASSAGE // 2 + 1)  # words of items that are also looked up by their rarest word
 BLOCK = 2048  # benchmark items searched at once, which bounds all that is broadcast
 
 
@@ -128,9 +133,9 @@ def fit_space(texts: DataFrame, vocabulary: np.ndarray, weights: np.ndarray, pas
     return Space(vocabulary, weights, vectors, float(np.median(lengths[weights[:n] >= np.median(weights[:n])]) ** 2))
 
 
-def _passages(words: np.ndarray, space: Space) -> np.ndarray:
+def _passages(places: np.ndarray, space: Space) -> np.ndarray:
     """Vectors of a text's passages; words outside the space shorten them as much as a rare word adds."""
-    half, places = PASSAGE // 2, _places(space.words, words)
+    half = PASSAGE // 2
     starts = np.arange(0, len(places), half)
     halves = np.zeros((len(starts), space.vectors.shape[1]), np.float32)
     for first in range(0, len(starts), 512):  # keeps the looked up vectors of a long text small
@@ -176,6 +181,9 @@ def find_leaks(
     and ``fit_documents`` documents, taken by a hash of their ids.  The
     benchmark is searched in blocks of about ``BLOCK`` items.
 
+    Exact copies of items of three words or more are found in any text; one
+    or two words are too few to tell a copy from common use.
+
     Null and empty texts, in either table, match nothing.  Repeated rows are
     reported once.  An empty table on either side gives an empty table.
     """
@@ -204,21 +212,43 @@ def _search(
     docs: DataFrame, items: list[Item], space: Space, result: DataFrame, limits: tuple[float, float, float]
 ) -> DataFrame:
     """The rows of ``result`` for these items."""
-    queries = [_passages(item.words, space) for item in items]
+    queries = [_passages(_places(space.words, item.words), space) for item in items]
     owners = np.repeat(np.arange(len(items)), [len(q) for q in queries])
     # The rarest quarter of an item's words tells most, like the answer to a question.
     telling = []
-    for item in items:
-        rarest = np.argsort(-space.weights[_places(space.words, item.words)], kind="stable")
+    short: dict[int, list[tuple[int, int]]] = {}  # the rarest word's place in the space: items, and where it stands in them
+    for number, item in enumerate(items):
+        places = _places(space.words, item.words)
+        rarest = np.argsort(-space.weights[places], kind="stable")
         telling.append(item.words[rarest[: -(-len(rarest) // 4)]])
-    shared = docs.sparkSession.sparkContext.broadcast((items, telling, owners, np.concatenate(queries), space))
+        if len(places) in SHORT:
+            short.setdefault(int(places[rarest[0]]), []).append((number, int(rarest[0])))
+    looked_up = np.zeros(len(space.words) + 1, bool)
+    looked_up[list(short)] = True
+    shared = docs.sparkSession.sparkContext.broadcast((items, telling, owners, np.concatenate(queries), space, short, looked_up))
     item_type = to_arrow_type(result.schema["item_id"].dataType)
     min_cosine, min_common, min_telling = limits
 
+    def short_leaks(words: np.ndarray, places: np.ndarray) -> Iterator[tuple[int, float]]:
+        """Short items with all telling words and at most a quarter of the others changed: less would fit other questions."""
+        items, telling, *_, short, looked_up = shared.value
+        for at in np.flatnonzero(looked_up[places]).tolist():
+            for number, offset in short[int(places[at])]:
+                item = items[number].words
+                n, spare = len(item), len(item) // 4
+                around = words[max(0, at - offset - spare) : max(0, at - offset + n + spare)].tolist()
+                if set(telling[number].tolist()).issubset(around):
+                    common = common_in_order(item.tolist(), around)
+                    if common >= max(n - spare, min_common * n):
+                        yield number, common / n
+
     def leaks_of(words: np.ndarray) -> dict[int, float]:
-        items, telling, owners, stacked, space = shared.value
+        items, telling, owners, stacked, space, *_ = shared.value
         found: dict[int, float] = {}
-        passages = _passages(words, space)
+        places = _places(space.words, words)
+        for number, common in short_leaks(words, places):
+            found[number] = max(common, found.get(number, 0.0))
+        passages = _passages(places, space)
         for first in range(0, len(passages), 4096):
             at, query = np.nonzero(passages[first : first + 4096] @ stacked.T >= min_cosine)
             for passage, number in sorted({*zip(at.tolist(), owners[query].tolist(), strict=True)}):
