@@ -4,7 +4,8 @@ Emails, IP addresses, card and phone numbers with a regular form are the
 seeds.  The words and signs around them make lexical patterns.  Spark scores
 patterns and the things they surround in turns: a pattern is as good as the
 share of known identifiers it surrounds, a thing as good as its patterns.
-Patterns that end up nearly sure mark identifiers that no format describes.
+Patterns that end up nearly sure mark identifiers that no format describes,
+and these are seeds for further patterns.
 """
 
 from __future__ import annotations
@@ -141,31 +142,37 @@ def sure_patterns(seen: DataFrame, rounds: int = 3, min_things: int = 5, min_sco
     A known thing scores 1 for its kind throughout.  A pattern scores the sum
     of its things' scores over their number plus one, so few things never
     make it sure; an unknown thing scores the mean of its patterns.  Patterns
-    need ``min_things`` known things and ``min_score`` in the end.
+    need ``min_things`` known things and ``min_score`` after ``rounds`` turns.
+    What sure patterns surround is known from then on, and scoring starts
+    again until no further pattern becomes sure.
     """
     edges = seen.where(F.col("pattern").isNotNull()).groupBy("pattern", "thing").agg(F.max("kind").alias("known")).checkpoint()
-    degrees = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("things"))
-    scores = edges.where(F.col("known").isNotNull()).select("thing", F.col("known").alias("kind"), F.lit(1.0).alias("score")).distinct()
-    known = scores
-    for _ in range(rounds):
-        by_pattern = (
-            edges.join(scores, "thing")
-            .groupBy("pattern", "kind")
-            .agg(F.sum("score").alias("total"), F.count("known").alias("seeds"))
-            .join(degrees, "pattern")
-            .select("pattern", "kind", "seeds", (F.col("total") / (F.col("things") + 1)).alias("score"))
-            .checkpoint()
-        )
-        learnt = (
-            edges.where(F.col("known").isNull())
-            .join(by_pattern, "pattern")
-            .groupBy("thing", "kind")
-            .agg(F.avg("score").alias("score"))
-        )
-        scores = known.unionByName(learnt)
-    return by_pattern.where((F.col("seeds") >= min_things) & (F.col("score") >= min_score)).select(
-        "pattern", F.col("kind").alias("learnt_kind")
-    )
+    degrees = edges.groupBy("pattern").agg(F.count(F.lit(1)).alias("things")).checkpoint()
+    seeds = edges.where(F.col("known").isNotNull()).select("thing", F.col("known").alias("kind")).distinct().checkpoint()
+    known, sure, n_sure = seeds, None, 0
+    while True:
+        given = known.select("thing", "kind", F.lit(1.0).alias("score"), F.lit(1).alias("seed"))
+        unknown = edges.join(known.select("thing").distinct(), "thing", "left_anti")
+        scores = given
+        for _ in range(rounds):
+            by_pattern = (
+                edges.join(scores, "thing")
+                .groupBy("pattern", "kind")
+                .agg(F.sum("score").alias("total"), F.sum("seed").alias("seeds"))
+                .join(degrees, "pattern")
+                .select("pattern", "kind", "seeds", (F.col("total") / (F.col("things") + 1)).alias("score"))
+                .checkpoint()
+            )
+            learnt = unknown.join(by_pattern, "pattern").groupBy("thing", "kind").agg(F.avg("score").alias("score"), F.lit(0).alias("seed"))
+            scores = given.unionByName(learnt)
+        found = by_pattern.where((F.col("seeds") >= min_things) & (F.col("score") >= min_score)).select("pattern", "kind")
+        sure = (found if sure is None else sure.union(found).distinct()).checkpoint()
+        before, n_sure = n_sure, sure.count()
+        if n_sure == before:
+            return sure.withColumnRenamed("kind", "learnt_kind")
+        # Things of a regular form keep their own kind.
+        discovered = edges.where(F.col("known").isNull()).join(sure, "pattern").select("thing", "kind")
+        known = seeds.union(discovered.join(seeds.select("thing"), "thing", "left_anti")).distinct().checkpoint()
 
 
 def find_personal_data(docs: DataFrame, **scoring) -> DataFrame:
