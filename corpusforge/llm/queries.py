@@ -12,6 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from corpusforge.llm.clustering import cluster_vectors
 from corpusforge.llm.decontamination import find_leaks
 from corpusforge.llm.line_dedup import drop_shared_lines
 from corpusforge.llm.main_text import extract_main_text
@@ -22,7 +23,9 @@ from corpusforge.llm.quality import judge_quality
 from corpusforge.llm.sharding import number_in_shards, shard_documents
 from corpusforge.llm.text import row_key, whole_text
 from corpusforge.llm.token_count import token_count
+from corpusforge.llm.token_files import read_token_files, write_token_files
 from corpusforge.llm.url_filter import Rule, judge_pages
+from corpusforge.llm.vector_codes import compress_vectors, number_hash
 from corpusforge.session import work_path
 
 HOST_RULES = (
@@ -37,6 +40,10 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _byte_level_tokenizer() -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 def _span_list(spans: str) -> Column:
     kinds = F.array(*map(F.lit, KINDS))
     return F.array_join(
@@ -108,10 +115,35 @@ def judged_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_counts(spark: SparkSession, folder: str, tokenizer_path: str | None = None, limit: int = 512) -> DataFrame:
     """The tokens of every document by the byte-level BPE file in the folder ``TOKENIZER_DIR`` names."""
-    path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    path = tokenizer_path or _byte_level_tokenizer()
     docs = _table(spark, folder, "documents")
     return docs.select(
         "doc_id",
         F.octet_length(whole_text(F.col("text"))).cast("long").alias("n_bytes"),
         token_count(spark, F.col("text"), path).alias("n_tokens"),
     ).withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def vector_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """The cluster of every vector after ten rounds with eight centroids."""
+    found = cluster_vectors(_table(spark, folder, "embeddings"))
+    centroid = F.array_join(F.col("centroid").cast("array<string>"), ",")
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2(centroid, 256).alias("centroid_sha256"))
+
+
+def vector_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """The code of every vector, one byte for each of 16 parts, and what it loses, also summed by label."""
+    coded, codebooks = compress_vectors(_table(spark, folder, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error")).checkpoint()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.lower(F.hex("code")).alias("code"), "error", "label_error", F.lit(number_hash(codebooks)).alias("codebooks_sha256")
+    )
+
+
+def tokens_in_files(spark: SparkSession, folder: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Write the token ids of all documents to files; what the files hold of every document."""
+    files = work_path(spark, "token-ids")
+    write_token_files(_table(spark, folder, "documents"), files, tokenizer_path or _byte_level_tokenizer())
+    return read_token_files(spark, files).select(
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32")
+    )

@@ -3,103 +3,81 @@
 A long document is encoded in chunks that overlap.  Two neighbouring chunks
 are spliced at a position where both start a token and where a token must
 start whatever stands around it, so the sum is exactly the count of the whole
-text.  Where an overlap holds no such position, it is widened.
+text.  Where an overlap holds no such position, it is widened, each time to
+twice its length, so that even unbroken text is encoded few times over.
 """
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
+from corpusforge.llm.token_encoder import TokenEncoder
 from corpusforge.session import ship_package
 
-# Byte-level tokenizers attach at most one space to the word after it, so a token
-# starts at every white space after another character, whatever follows.
-_SURE_START = re.compile(r"(?<=[^\s\u180e])(?=\s)")
+# A token starts at every white space after another character, and between letters and digits.
+_SURE_START = re.compile(r"(?<=[^\s\u180e])(?=[ \t-\r])|(?<=[A-Za-z])(?=[0-9])|(?<=[0-9])(?=[A-Za-z])")
 
 
 class TokenCounter:
     """Counts tokens with the tokenizer described by ``definition``, the text of a ``tokenizer.json``."""
 
-    def __init__(self, definition: str, chunk_chars: int = 16_384, overlap_chars: int = 256, remembered: int = 1_000_000):
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
-        self.chunk_chars, self.overlap_chars, self.remembered = chunk_chars, overlap_chars, remembered
-        self.known: dict[str, int] = {}
-
-    def count(self, text: str) -> int:
-        return self.count_long(text) if len(text) > self.chunk_chars else self.count_short(text)
-
-    def _sum(self, pieces: list[str]) -> int:
-        """Sum the tokens of pieces that start and end where tokens do; one seen before is not encoded again."""
-        known = self.known
-        new = [p for p in {*pieces} if p not in known]
-        if new:
-            if len(known) > self.remembered:
-                known.clear()
-                new = [*{*pieces}]
-            encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            known.update(zip(new, map(len, encoded), strict=True))
-        return sum(map(known.__getitem__, pieces))
-
-    def count_short(self, text: str) -> int:
-        # Where single spaces and line ends are the only white space, plain splitting finds the sure starts.
-        words = text.split()
-        gaps = max(0, len(words) - 1)
-        if not gaps == text.count(" ") + text.count("\n") == len(text) - len("".join(words)) or "\u180e" in text:
-            return self._sum(_SURE_START.split(text))
-        # A line end is a token of its own there.  Spaces stay with the words after them.
-        pieces = text.replace("\n", "\r\n\r").replace(" ", "\r ").split("\r")
-        return self._sum(pieces)
+    def __init__(self, definition: str, chunk_chars: int = 16_384, overlap_chars: int = 256):
+        self.encoder = TokenEncoder(definition)
+        self.tokenizer = self.encoder.tokenizer
+        self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
+
+    def count(self, texts: list[str]) -> np.ndarray:
+        """The number of tokens of every text."""
+        is_long = np.array([len(t) > self.chunk_chars for t in texts], bool)
+        counts = np.zeros(len(texts), np.int64)
+        short = pa.array([t for t in texts if len(t) <= self.chunk_chars], pa.large_string())
+        parts = [np.diff(bounds) for _, bounds in self.encoder.encode(short)]
+        counts[~is_long] = np.concatenate([np.empty(0, np.int64), *parts])
+        counts[is_long] = [self.count_long(t) for t in texts if len(t) > self.chunk_chars]
+        return counts
 
     def _token_starts(self, text: str, start: int, end: int) -> list[int]:
         encoded = self.tokenizer.encode(text[start:end], add_special_tokens=False)
         return [start + a for a, _ in encoded.offsets]
 
     def count_long(self, text: str) -> int:
-        """Encode overlapping chunks and splice them at sure starts that both chunks have."""
+        """Encode overlapping chunks and splice them at the last sure start that both chunks have."""
         total, spliced, start = 0, 0, 0
         end = min(len(text), self.chunk_chars)
         starts = self._token_starts(text, start, end)
         while end < len(text):
-            overlap = self.overlap_chars
-            while True:
+            overlap, at = self.overlap_chars, None
+            while at is None and overlap < 2 * (end - start):
                 after = max(start, end - overlap)
-                after_end = min(len(text), max(after + self.chunk_chars, end + self.overlap_chars))
-                following = self._token_starts(text, after, after_end)
-                common = set(starts) & set(following)
-                at = next(
-                    (m.start() for m in _SURE_START.finditer(text, after + 1, end) if m.start() in common and m.start() > spliced), None
-                )
-                if at is not None:
-                    total += sum(spliced <= s < at for s in starts)
-                    spliced = at
-                    break
-                if after == start:  # the overlap has become the whole chunk: go on with the longer one
-                    break
+                sure = [m.start() for m in _SURE_START.finditer(text, after, end) if m.start() > max(after, spliced)]
+                if sure:
+                    after_end = min(len(text), after + max(self.chunk_chars, 2 * overlap))
+                    following = self._token_starts(text, after, after_end)
+                    at = max({*sure}.intersection(starts, following), default=None)
                 overlap *= 2
-            start, end, starts = after, after_end, following
+            if at is None:  # nowhere to splice: encode the whole chunk again, twice as long
+                end = min(len(text), start + 2 * (end - start))
+                starts = self._token_starts(text, start, end)
+                continue
+            total += sum(spliced <= s < at for s in starts)
+            spliced, start, end, starts = at, after, after_end, following
         return total + sum(s >= spliced for s in starts)
 
 
-_COUNTERS: dict[str, TokenCounter] = {}
-
-
 def token_count(spark: SparkSession, text: Column, tokenizer_path: str, chunk_chars: int = 16_384) -> Column:
     """The number of tokens of ``text``, without special tokens added around it.
 
     The driver reads the tokenizer file and broadcasts its text, a few
     megabytes, so executors need no copy of it.  Null counts as empty, which
     has no tokens.  Texts of any length are counted whole, one chunk at a time.
+    Repeated texts have equal counts, and an empty column gives an empty one.
     """
     ship_package(spark)
     with open(tokenizer_path, encoding="utf-8") as file:
@@ -109,6 +87,6 @@ def token_count(spark: SparkSession, text: Column, tokenizer_path: str, chunk_ch
     def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         counter = TokenCounter(definition.value, chunk_chars)
         for texts in batches:
-            yield pd.Series([counter.count(t or "") for t in texts], dtype="int64")
+            yield pd.Series(counter.count([t or "" for t in texts]))
 
     return count(text)
