@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-from corpusforge.llm.token_encoder import TokenEncoder
+from corpusforge.llm.token_encoder import shared_encoder
 from corpusforge.session import ship_package
 
 # A token starts at every white space after another character, and between letters and digits.
@@ -29,7 +29,7 @@ class TokenCounter:
     """Counts tokens with the tokenizer described by ``definition``, the text of a ``tokenizer.json``."""
 
     def __init__(self, definition: str, chunk_chars: int = 16_384, overlap_chars: int = 256):
-        self.encoder = TokenEncoder(definition)
+        self.encoder = shared_encoder(definition)
         self.tokenizer = self.encoder.tokenizer
         self.chunk_chars, self.overlap_chars = chunk_chars, overlap_chars
 

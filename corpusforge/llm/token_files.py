@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from corpusforge.llm.text import row_key
-from corpusforge.llm.token_encoder import TokenEncoder
+from corpusforge.llm.token_encoder import shared_encoder
 from corpusforge.session import ship_package
 from corpusforge.sources.objects import open_store
 
@@ -146,7 +146,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id:
         writer = None
         for batch in batches:
             if writer is None:
-                encoder, (store, path) = TokenEncoder(definition.value), open_store(folder)
+                encoder, (store, path) = shared_encoder(definition.value), open_store(folder)
                 store.create_dir(path, recursive=True)
                 name = f"{uuid.uuid4().hex}.ids"
                 writer = TokenFileWriter(store.open_output_stream(f"{path}/{name}"), batch.column(0).type)
