@@ -95,6 +95,9 @@ class CorpusConfig:
     # Partitions for fetching and decoding stored objects; the blob store is
     # shuffled into this many.  None uses spark.sql.shuffle.partitions.
     object_partitions: int | None = None
+    # Bits of the filter that leaves out stored objects and blobs nobody asks for
+    # before they are shuffled; take at least ten times the objects asked for.
+    wanted_bits: int = 1 << 26
 
     @property
     def repo_extension_list(self) -> tuple[str, ...]:

@@ -109,6 +109,12 @@ def _gunzip(payload: bytes | None) -> bytes | None:
     return out
 
 
+def read_payload(payload: bytes | None, encoding: str | None) -> tuple[bool, str | None]:
+    """Whether a stored object is one complete gzip stream, and its strictly decoded text or None."""
+    raw = _gunzip(payload)
+    return raw is not None, None if raw is None else _decode_one(raw, encoding)
+
+
 @pandas_udf(T.BinaryType())
 def gunzip(payload: pd.Series) -> pd.Series:
     """Uncompress each payload as one gzip stream; NULL on any failure."""
@@ -123,12 +129,9 @@ def decode_with_charset(raw: pd.Series, encoding: pd.Series) -> pd.Series:
 
 @pandas_udf(T.StructType([T.StructField("unzipped", T.BooleanType()), T.StructField("content", T.StringType())]))
 def _open_blob(payload: pd.Series, encoding: pd.Series) -> pd.DataFrame:
-    unzipped, content = [], []
-    for p, e in zip(payload, encoding):
-        raw = _gunzip(p)
-        unzipped.append(raw is not None)
-        content.append(None if raw is None else _decode_one(raw, e))
-    return pd.DataFrame({"unzipped": unzipped, "content": pd.Series(content, dtype=object)})
+    opened = [read_payload(p, e) for p, e in zip(payload, encoding)]
+    unzipped, content = zip(*opened) if opened else ((), ())
+    return pd.DataFrame({"unzipped": pd.Series(unzipped, dtype=bool), "content": pd.Series(content, dtype=object)})
 
 
 def open_blob(payload: str | Column, encoding: str | Column) -> Column:

@@ -33,20 +33,38 @@ def _fits(value: object, kind: T.DataType) -> bool:
     if isinstance(kind, T.ArrayType):
         return isinstance(value, list) and all(_fits(v, kind.elementType) for v in value)
     if isinstance(kind, T.IntegralType):
-        return isinstance(value, int) and not isinstance(value, bool)
+        return isinstance(value, int) and not isinstance(value, bool) and -(2**63) <= value < 2**63
     return isinstance(value, str) or not isinstance(kind, T.StringType)
 
 
-def conflicting_fields(line: str | Column, schema: T.StructType) -> Column:
-    """Columns of ``schema`` for which a line with one JSON object holds text, numbers or lists of another type."""
+# The first of the two counts where a file has both; it is the smaller one.
+BAD_LINE, TYPE_CONFLICT = "bad_line", "type_conflict"
+
+
+def line_fault(line: str | Column, schema: T.StructType) -> Column:
+    """Why a line can't become a row of ``schema``: ``bad_line``, ``type_conflict`` or NULL for a good line.
+
+    A bad line is not exactly one JSON object.  A conflict is a value of
+    another type than its column, which Spark's reader would turn into text
+    without a word.  Missing and unknown keys are no fault.  The column is
+    computed once per row, however often it is used.
+    """
     kinds = {f.name: f.dataType for f in schema.fields}
 
-    @pandas_udf(T.ArrayType(T.StringType()))
-    def conflicts(lines: pd.Series) -> pd.Series:
-        rows = map(json.loads, lines)
-        return pd.Series([[n for n, kind in kinds.items() if not _fits(row.get(n), kind)] for row in rows], dtype=object)
+    def fault(text: str | None) -> str | None:
+        try:
+            row = json.loads(text or "")
+        except (ValueError, RecursionError):
+            return BAD_LINE
+        if not isinstance(row, dict):
+            return BAD_LINE
+        return None if all(_fits(row.get(n), kind) for n, kind in kinds.items()) else TYPE_CONFLICT
+
+    @pandas_udf(T.StringType())
+    def faults(lines: pd.Series) -> pd.Series:
+        return pd.Series([fault(text) for text in lines], dtype=object)
 
-    return conflicts(F.col(line) if isinstance(line, str) else line)
+    return faults.asNondeterministic()(F.col(line) if isinstance(line, str) else line)
 
 
 @pandas_udf(T.ArrayType(T.StringType()))

@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.config import CATALOG_EXTENSIONS, HOST_URL, SOURCE_CATALOG, Limits, language_list
-from corpusforge.functions.codecs import decode_with_charset, gunzip, open_blob
+from corpusforge.functions.codecs import gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
 from corpusforge.operators.gate import WHITESPACE, with_gate
-from corpusforge.operators.partitioning import spread_keys
+from corpusforge.operators.partitioning import keep_wanted, spread_keys
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_COLUMNS, PROJECTED_CATALOG_COLUMNS
 from corpusforge.session import ship_package
+from corpusforge.sources.objects import ObjectStore, read_objects
 
 
 def scan_catalog(catalog: DataFrame, languages: Iterable[str]) -> DataFrame:
@@ -74,26 +75,12 @@ def fetch_blobs(rows: DataFrame, blob_store: DataFrame) -> DataFrame:
     return rows.join(raw, rows["blob_id"] == raw["_raw_blob_id"], "left").drop("_raw_blob_id")
 
 
-def decode_content(rows: DataFrame, raw_col: str = "raw", encoding_col: str = "src_encoding",
-                   out_col: str = "content") -> DataFrame:
-    """Strictly decode each row's bytes with the row's own charset; NULL on any failure."""
-    ship_package(rows.sparkSession)
-    return rows.withColumn(out_col, decode_with_charset(F.col(raw_col), F.col(encoding_col)))
-
-
-def with_commit_date(rows: DataFrame, ts_col: str = "committer_date", out_col: str = "commit_date") -> DataFrame:
-    """Add the ISO-8601 text of the commit time (microseconds only when not zero)."""
-    return rows.withColumn(out_col, iso_commit_date(ts_col))
-
-
 def open_keys(keys: DataFrame, blob_store: DataFrame) -> DataFrame:
     """Fetch and decode the object of each distinct ``(blob_id, src_encoding)`` key.
 
     Returns one row per key with ``found`` (the store holds the object),
     ``unzipped`` (it is one complete gzip stream) and ``content`` (the strict
-    decoding, or NULL).  The store is met with an inner join, so a short key
-    list -- a micro-batch of a stream, say -- can be broadcast against a large
-    store instead of shuffling it.  The payloads then return to the keys on
+    decoding, or NULL).  The payloads return to the keys on
     ``blob_id``, the partitioning both sides already share, and are decoded
     last: a Python step hides its input's partitioning from the planner, so
     nothing is joined after it.
@@ -124,7 +111,7 @@ def open_keys(keys: DataFrame, blob_store: DataFrame) -> DataFrame:
     )
 
 
-def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokenizer: str = WHITESPACE) -> DataFrame:
+def open_objects(keys: DataFrame, blob_store: DataFrame | ObjectStore, limits: Limits, tokenizer: str = WHITESPACE) -> DataFrame:
     """Open and gate each distinct ``(blob_id, src_encoding)`` once.
 
     Returns one row per key with ``found``, ``unzipped``, ``content`` and the
@@ -133,7 +120,8 @@ def open_objects(keys: DataFrame, blob_store: DataFrame, limits: Limits, tokeniz
     and tokenized once, and the store join is one-to-one, so no key can skew
     it.
     """
-    return with_gate(open_keys(keys, blob_store), "content", limits, tokenizer)
+    opened = read_objects(keys, blob_store) if isinstance(blob_store, ObjectStore) else open_keys(keys, blob_store)
+    return with_gate(opened, "content", limits, tokenizer)
 
 
 def join_on_object(rows: DataFrame, objects: DataFrame) -> DataFrame:
@@ -151,17 +139,20 @@ def join_on_object(rows: DataFrame, objects: DataFrame) -> DataFrame:
 
 def catalog_outcomes(
     rows: DataFrame,
-    blob_store: DataFrame,
+    blob_store: DataFrame | ObjectStore,
     limits: Limits = Limits(),
     tokenizer: str = WHITESPACE,
     allow_lists: Mapping[str, tuple[str, ...]] | None = CATALOG_EXTENSIONS,
     object_partitions: int | None = None,
+    wanted_bits: int = 1 << 26,
 ) -> DataFrame:
     """Every scanned row with its counts and first failing test, and content when kept.
 
     ``reject_reason`` is ``bad_extension``, ``unreadable``, ``empty``,
     ``line_count``, ``token_count`` or NULL for a kept row.  The extension is
     tested before any blob is fetched; ``allow_lists=None`` skips that test.
+    A blob table leaves out most objects that no row asks for where it is read
+    (see :func:`keep_wanted`); of an :class:`ObjectStore` only those asked for are opened.
     Filtering the result on ``reject_reason IS NULL`` prunes the rejected
     branch and pushes the test into the per-object side of the join.
     """
@@ -173,6 +164,8 @@ def catalog_outcomes(
         ok = checked.where(F.col("_ext_ok")).drop("_ext_ok")
         bad = checked.where(~F.col("_ext_ok")).drop("_ext_ok")
     keys = spread_keys(ok.select("blob_id", "src_encoding").distinct(), "blob_id", partitions=object_partitions)
+    if isinstance(blob_store, DataFrame):
+        blob_store = keep_wanted(blob_store.select("blob_id", "payload"), ok.select("blob_id"), "blob_id", wanted_bits)
     objects = open_objects(keys, blob_store, limits, tokenizer)
     # Rejected rows are only counted, so their text does not travel through the join-back.
     objects = objects.withColumn("content", F.when(F.col("reject_reason").isNull(), F.col("content")))

@@ -27,6 +27,7 @@ from corpusforge.plans.catalog_ingest import catalog_tagged
 from corpusforge.plans.repo_ingest import normalize_repo_rows, repo_outcomes
 from corpusforge.schema import CORPUS_SCHEMA, REJECT_REASONS
 from corpusforge.sources.jsonl import read_corpus_jsonl, write_jsonl
+from corpusforge.sources.objects import ObjectStore
 from corpusforge.sources.tables import RepoTables
 
 REPORT_SCHEMA = T.StructType([
@@ -136,7 +137,7 @@ class BuildResult:
 
 def corpus_frames(
     catalog: DataFrame | None,
-    blob_store: DataFrame | None,
+    blob_store: DataFrame | ObjectStore | None,
     repo_tables: RepoTables | None,
     languages: Iterable[str] = DEFAULT_LANGUAGES,
     cfg: CorpusConfig = CorpusConfig(),
@@ -163,7 +164,7 @@ def build_corpus(
     spark: SparkSession,
     output: str,
     catalog: DataFrame | None = None,
-    blob_store: DataFrame | None = None,
+    blob_store: DataFrame | ObjectStore | None = None,
     repo_tables: RepoTables | None = None,
     languages: Iterable[str] | None = None,
     cfg: CorpusConfig = CorpusConfig(),

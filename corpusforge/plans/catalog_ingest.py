@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from corpusforge.config import DEFAULT_LANGUAGES, CorpusConfig
 from corpusforge.operators.catalog import catalog_outcomes, normalize_catalog, project_catalog, scan_catalog
 
+from corpusforge.sources.objects import ObjectStore
+
 
 def catalog_tagged(
     catalog: DataFrame,
-    blob_store: DataFrame,
+    blob_store: DataFrame | ObjectStore,
     languages: Iterable[str] = DEFAULT_LANGUAGES,
     cfg: CorpusConfig = CorpusConfig(),
     test_extension: bool = True,
@@ -33,13 +35,13 @@ def catalog_tagged(
     rows = catalog if "requested_language" in catalog.columns else scan_catalog(catalog, languages)
     return catalog_outcomes(
         rows, blob_store, cfg.limits, cfg.tokenizer, cfg.catalog_extensions if test_extension else None,
-        cfg.object_partitions,
+        cfg.object_partitions, cfg.wanted_bits,
     )
 
 
 def ingest_catalog(
     catalog: DataFrame,
-    blob_store: DataFrame,
+    blob_store: DataFrame | ObjectStore,
     languages: Iterable[str] = DEFAULT_LANGUAGES,
     cfg: CorpusConfig = CorpusConfig(),
 ) -> DataFrame:

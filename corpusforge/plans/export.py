@@ -19,6 +19,7 @@ from corpusforge.config import DEFAULT_EXPORT_LANGUAGES, CorpusConfig, language_
 from corpusforge.operators.catalog import catalog_outcomes, project_catalog, scan_catalog
 from corpusforge.schema import CATALOG_COLUMNS, REJECT_REASONS
 from corpusforge.sources.jsonl import read_jsonl_partitioned, write_jsonl_partitioned
+from corpusforge.sources.objects import ObjectStore
 
 EXPORT_SCHEMA = T.StructType([
     T.StructField("content", T.StringType()),
@@ -37,14 +38,15 @@ EXPORT_SCHEMA = T.StructType([
 ])
 
 
-def export_tagged(catalog_rows: DataFrame, blob_store: DataFrame, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
+def export_tagged(catalog_rows: DataFrame, blob_store: DataFrame | ObjectStore, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """Scanned rows with their export outcome: no extension test, then the gate."""
     return catalog_outcomes(
-        catalog_rows, blob_store, cfg.limits, cfg.tokenizer, allow_lists=None, object_partitions=cfg.object_partitions
+        catalog_rows, blob_store, cfg.limits, cfg.tokenizer, allow_lists=None, object_partitions=cfg.object_partitions,
+        wanted_bits=cfg.wanted_bits,
     )
 
 
-def export_rows(catalog: DataFrame, blob_store: DataFrame, languages: Iterable[str] = DEFAULT_EXPORT_LANGUAGES,
+def export_rows(catalog: DataFrame, blob_store: DataFrame | ObjectStore, languages: Iterable[str] = DEFAULT_EXPORT_LANGUAGES,
                 cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """Export records of the requested languages, tagged ``requested_language``.
 
@@ -67,7 +69,7 @@ class ExportResult:
 def export_languages(
     spark: SparkSession,
     catalog: DataFrame,
-    blob_store: DataFrame,
+    blob_store: DataFrame | ObjectStore,
     root: str,
     languages: Iterable[str] = DEFAULT_EXPORT_LANGUAGES,
     cfg: CorpusConfig = CorpusConfig(),
@@ -81,7 +83,7 @@ def export_languages(
     return ExportResult(root, back, counts)
 
 
-def export_report(catalog: DataFrame, blob_store: DataFrame, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
+def export_report(catalog: DataFrame, blob_store: DataFrame | ObjectStore, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """What the export keeps and drops for every catalog language, in one pass.
 
     Each language counts its rows, the unreadable ones and the first failing

@@ -1,9 +1,9 @@
 """Publish JSONL corpus files by appending their rows to the published dataset.
 
-Inputs are checked before anything is read: every path must exist and end in
-``.jsonl``.  Column types must agree with the dataset's.  Only the new rows
-are written -- the published files are never rewritten -- and nothing is
-deduplicated, so publishing the same files twice holds their rows twice.
+Every input is read once: its lines are checked and parsed into a staging
+folder, and the dataset grows from there when nothing speaks against it.  Only
+new rows are written -- the published files are never rewritten -- and nothing
+is deduplicated, so publishing the same files twice holds their rows twice.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from corpusforge.functions.json_lines import conflicting_fields
+from corpusforge.functions.json_lines import BAD_LINE, line_fault
 from corpusforge.schema import CORPUS_SCHEMA
-from corpusforge.sources.jsonl import read_jsonl
+from corpusforge.session import remove_path, ship_package, work_path
+from corpusforge.sources.jsonl import JSONL_SUFFIX, MAX_STRING, check_jsonl_paths
 from corpusforge.sources.published import read_published, read_published_or_empty, write_published
 
 
@@ -41,30 +42,95 @@ def check_compatible(existing: T.StructType, new: T.StructType) -> None:
         raise TypeError("conflicting column types: " + "; ".join(conflicts))
 
 
-def check_values(lines: DataFrame, schema: T.StructType) -> None:
-    """Raise ``TypeError`` when some JSON line (column ``value``) holds a value of another type than its column.
+def stage_lines(lines: DataFrame, schema: T.StructType, folder: str) -> DataFrame:
+    """Check and parse ``lines`` (``file_path, line``) into ``folder``; returns ``file_path, fault, row``.
 
-    Spark's reader would turn numbers and objects into text without a word.
+    ``fault`` is as in :func:`line_fault`; a faulty line has no ``row``.
     """
-    found = lines.select(conflicting_fields("value", schema).alias("names")).where(F.size("names") > 0).first()
-    if found:
-        raise TypeError("values of another type than their column: " + ", ".join(found["names"]))
+    spark = lines.sparkSession
+    ship_package(spark)
+    checked = lines.select("file_path", "line", line_fault("line", schema).alias("fault"))
+    options = {"mode": "FAILFAST", "allowSingleQuotes": "false", "maxStringLen": MAX_STRING}
+    row = F.from_json(F.when(F.col("fault").isNull(), F.col("line")), schema, options)
+    checked.select("file_path", "fault", row.alias("row")).write.parquet(folder)
+    return spark.read.parquet(folder)
+
+
+def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of text files as ``file_path, line``."""
+    return spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
 def publish_corpus(spark: SparkSession, paths: Sequence[str], target: str,
                    schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
     """Append the rows of ``paths`` to the dataset at ``target``; returns the dataset after.
 
-    Fails before writing anything when a path is missing
+    Fails before writing anything to the dataset when a path is missing
     (``FileNotFoundError``), is not a ``.jsonl`` file or holds a line that is
     not one JSON object (``ValueError``), or a column's type or one of its
     values conflicts with the published type (``TypeError``).
     """
-    new = read_jsonl(spark, paths, schema)
-    if paths:
-        check_values(spark.read.text(list(paths)), schema)
+    checked = check_jsonl_paths(spark, paths)
     existing = read_published(spark, target)
     if existing is not None:
-        check_compatible(existing.schema, new.schema)
-    write_published(new, target)
+        check_compatible(existing.schema, schema)
+    if checked:
+        folder = work_path(spark, "staged-lines")
+        staged = stage_lines(read_lines(spark, checked), schema, folder)
+        first = staged.where(F.col("fault").isNotNull()).agg(F.min(F.struct("fault", "file_path"))).first()[0]
+        if first is None:
+            write_published(staged.select("row.*"), target)
+        remove_path(spark, folder)
+        if first is not None and first["fault"] == BAD_LINE:
+            raise ValueError(f"a line is not one complete JSON object: {first['file_path']}")
+        if first is not None:
+            raise TypeError(f"a value is of another type than its column: {first['file_path']}")
     return read_published_or_empty(spark, target, schema)
+
+
+def publish_requests(requests: DataFrame, lines: DataFrame, target: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
+    """Publish the files that each request names together, all of them or none.
+
+    ``requests`` has ``request_id`` and ``file_paths``, ``lines`` the lines of
+    all files as ``file_path, line``.  Returns ``request_id, outcome, n_rows``:
+
+    * ``missing_path`` or ``bad_suffix``, by the first path that names no file
+      or else does not end in ``.jsonl``; no paths count as a missing one;
+    * ``bad_line`` or ``type_conflict`` if any file has such a line, the former first;
+    * ``published``, with the number of rows appended.
+
+    A file listed twice is appended twice.  Every file is parsed once, however
+    many requests name it, and the rows of all accepted requests are appended in one job.
+    """
+    spark = requests.sparkSession
+    existing = read_published(spark, target)
+    if existing is not None:
+        check_compatible(existing.schema, schema)
+    asked = requests.select("request_id", F.posexplode_outer("file_paths").alias("place", "file_path"))
+    folder = work_path(spark, "staged-lines")
+    # Files with another suffix are never parsed; that they exist is all that matters.
+    is_jsonl = F.col("file_path").endswith(JSONL_SUFFIX)
+    staged = stage_lines(lines.where(is_jsonl), schema, folder)
+    facts = staged.groupBy("file_path").agg(F.count(F.lit(1)).alias("n_lines"), F.min("fault").alias("fault"))
+    others = lines.where(~is_jsonl).select("file_path").distinct()
+    files = facts.unionByName(others, allowMissingColumns=True)
+    fault_of_path = F.when(F.col("known").isNull(), "missing_path").when(~is_jsonl, "bad_suffix")
+    judged = (
+        asked.join(files.withColumn("known", F.lit(True)), "file_path", "left")
+        .withColumn("path_fault", fault_of_path)
+        .groupBy("request_id")
+        .agg(
+            F.min(F.when(F.col("path_fault").isNotNull(), F.struct("place", "path_fault")))["path_fault"].alias("path_fault"),
+            F.min("fault").alias("line_fault"),  # a bad line comes before a conflict
+            F.sum("n_lines").alias("n_lines"),
+        )
+        .withColumn("outcome", F.coalesce("path_fault", "line_fault", F.lit("published")))
+        .select("request_id", "outcome", F.when(F.col("outcome") == "published", F.col("n_lines")).otherwise(0).alias("n_rows"))
+        .checkpoint()
+    )
+    accepted = judged.where(F.col("outcome") == "published").select("request_id")
+    times = asked.join(accepted, "request_id", "left_semi").groupBy("file_path").agg(F.count(F.lit(1)).cast("int").alias("times"))
+    rows = staged.join(times, "file_path").withColumn("_copy", F.explode(F.array_repeat(F.lit(0), F.col("times"))))
+    write_published(rows.select("row.*"), target)
+    remove_path(spark, folder)
+    return judged

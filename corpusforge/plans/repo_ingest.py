@@ -17,7 +17,7 @@ from corpusforge.config import HOST_URL, SOURCE_REPO_TABLES, CorpusConfig
 from corpusforge.functions.licensing import license_list, license_type
 from corpusforge.functions.paths import language_of, path_extension
 from corpusforge.operators.gate import with_gate
-from corpusforge.operators.partitioning import spread_keys
+from corpusforge.operators.partitioning import keep_wanted, spread_keys
 from corpusforge.operators.repo import (
     decode_content,
     dedup_by_blob,
@@ -33,12 +33,17 @@ from corpusforge.sources.tables import RepoTables
 def repo_texts(tables: RepoTables, kept_ids: DataFrame, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """Decoded and gated text of every kept blob id, one row per id.
 
+    Blobs without any mainframe path are left out where they are read, so
+    only few texts that no kept file names are shuffled.
+
     Only text blobs (not binary, under the size limit) that some kept file
     names are decoded.  Returns ``id``, ``text``, ``num_lines``,
     ``num_tokens`` and ``_gate_reason``.
     """
     blobs = filter_text_blobs(tables.contents.select("id", "content", "binary", "size"), cfg.limits.max_blob_size)
-    named = spread_keys(blobs.select("id", "content"), "id").join(kept_ids, "id", "left_semi")
+    possible = filter_path_suffix(tables.files, cfg.repo_extension_list, cfg.suffix_ignore_case).select("id")
+    wanted = keep_wanted(blobs.select("id", "content"), possible, "id", cfg.wanted_bits)
+    named = spread_keys(wanted, "id").join(kept_ids, "id", "left_semi")
     decoded = decode_content(named, "content", cfg.repo_content_format, cfg.repo_charset, "text", "decoded")
     return with_gate(decoded.select("id", "text"), "text", cfg.limits, cfg.tokenizer, "_gate_reason")
 

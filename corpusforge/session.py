@@ -67,6 +67,12 @@ def rename_path(spark: SparkSession, old: str, new: str) -> None:
         raise OSError(f"could not rename {old} to {new}")
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made with :func:`work_path` in this run."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 _SHIPPED: set[str] = set()
 
 

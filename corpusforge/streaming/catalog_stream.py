@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from corpusforge.config import DEFAULT_LANGUAGES, CorpusConfig, language_list
 from corpusforge.plans.catalog_ingest import ingest_catalog
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_SCHEMA
+from corpusforge.sources.objects import ObjectStore
 
 BATCH_COLUMN = "batch_id"
 
@@ -53,7 +54,7 @@ def _batch_path(output: str, batch_id: int) -> str:
 def start_catalog_ingest(
     spark: SparkSession,
     source: str,
-    blob_store: DataFrame,
+    blob_store: DataFrame | ObjectStore,
     output: str,
     checkpoint: str,
     languages: Iterable[str] = DEFAULT_LANGUAGES,
