@@ -286,7 +286,9 @@ def export_report(spark: SparkSession, root: str) -> DataFrame:
 
 def read_jsonl_uploads(spark: SparkSession, root: str) -> DataFrame:
     """Every ``.jsonl`` upload file parsed into corpus columns, with file and line number."""
-    return jsonl.read_jsonl_lines(read_table(spark, root, "jsonl_uploads"))
+    lines = read_table(spark, root, "jsonl_uploads")
+    files = lines.select("file_path").distinct().where(F.col("file_path").endswith(jsonl.JSONL_SUFFIX))
+    return jsonl.read_jsonl_lines(lines, [r[0] for r in files.collect()])
 
 
 def read_published(spark: SparkSession, root: str) -> DataFrame:

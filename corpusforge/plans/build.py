@@ -127,9 +127,10 @@ def check_unreadable(report_rows: list[tuple], max_fraction: float | None) -> No
 
 @dataclass
 class BuildResult:
-    """What a build leaves behind: the written corpus and its two reports."""
+    """What a build leaves behind: the written corpus, the folder of just this version, and its two reports."""
 
     output: str
+    version: str
     corpus: DataFrame
     report: DataFrame
     counts: DataFrame
@@ -201,7 +202,7 @@ def build_corpus(
             rows.append((SOURCE_REPO_TABLES, None, int(got["g0_kept"]), *[int(got[f"g0_{r}"]) for r in REJECT_REASONS]))
         check_unreadable(rows, cfg.max_unreadable_fraction)
 
-    write_jsonl(assemble_corpus(cat, repo, spark, cfg), output, check_outcomes)
+    version = write_jsonl(assemble_corpus(cat, repo, spark, cfg), output, check_outcomes)
     report = spark.createDataFrame(rows, REPORT_SCHEMA)
-    corpus = read_corpus_jsonl(spark, output)
-    return BuildResult(output, corpus, report, corpus_counts(corpus, langs, repo_tables is not None))
+    corpus = read_corpus_jsonl(spark, version)
+    return BuildResult(output, version, corpus, report, corpus_counts(corpus, langs, repo_tables is not None))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from corpusforge.functions.json_lines import BAD_LINE, line_fault
+from corpusforge.plans.build import BuildResult, build_corpus
 from corpusforge.schema import CORPUS_SCHEMA
 from corpusforge.session import remove_path, ship_package, work_path
 from corpusforge.sources.jsonl import JSONL_SUFFIX, MAX_STRING, check_jsonl_paths
@@ -88,6 +89,22 @@ def publish_corpus(spark: SparkSession, paths: Sequence[str], target: str,
     return read_published_or_empty(spark, target, schema)
 
 
+def build_and_publish(spark: SparkSession, output: str, target: str, *inputs, **settings) -> BuildResult:
+    """Build the corpus at ``output`` and append just what this build wrote to the dataset at ``target``.
+
+    Takes what :func:`corpusforge.plans.build.build_corpus` takes.  A build
+    that fails, or is refused for too many unreadable objects, leaves the
+    dataset as it was; and since the build's own version is published, output of
+    another build never is.
+    """
+    result = build_corpus(spark, output, *inputs, **settings)
+    existing = read_published(spark, target)
+    if existing is not None:
+        check_compatible(existing.schema, result.corpus.schema)
+    write_published(result.corpus, target)
+    return result
+
+
 def publish_requests(requests: DataFrame, lines: DataFrame, target: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
     """Publish the files that each request names together, all of them or none.
 

@@ -59,6 +59,19 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of what the folder ``path`` holds, in order; none if there is no such folder."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(str(s.getPath().getName()) for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def create_mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which every file system does in one step; fails if it exists."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).create(hpath, False).close()
+
+
 def rename_path(spark: SparkSession, old: str, new: str) -> None:
     """Rename a file or folder through the cluster's Hadoop file system."""
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path

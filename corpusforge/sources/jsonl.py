@@ -1,8 +1,8 @@
 """JSONL files: the corpus interchange format.
 
-Writers keep NULL fields (written as ``null``).  A corpus is written to a new
-folder that takes the output's place only when it is complete, so a stopped or
-failed write leaves the earlier corpus as it was.
+Writers keep NULL fields (written as ``null``).  A corpus is written as a new
+version that readers see only when it is complete, so a stopped or failed
+write leaves the earlier corpus as it was.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 
 from corpusforge.functions.json_lines import json_object_keys_strict
 from corpusforge.schema import CORPUS_SCHEMA
-from corpusforge.session import path_exists, rename_path, ship_package
+from corpusforge.session import create_mark, list_names, path_exists, ship_package
 
 JSONL_SUFFIX = ".jsonl"
 # Spark's readers refuse texts over 20 million characters unless told otherwise.
@@ -35,7 +35,8 @@ def check_jsonl_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
     """Fail before reading anything if a path is missing or is not a ``.jsonl`` file.
 
     A missing path raises ``FileNotFoundError``; an existing path with another
-    suffix raises ``ValueError``.
+    suffix raises ``ValueError``.  Returns the paths to read, which for an output
+    of :func:`write_jsonl` is that of its latest complete version.
     """
     checked = []
     for p in paths:
@@ -43,7 +44,7 @@ def check_jsonl_paths(spark: SparkSession, paths: Iterable[str]) -> list[str]:
             raise FileNotFoundError(f"no such JSONL input: {p}")
         if not p.rstrip("/").endswith(JSONL_SUFFIX):
             raise ValueError(f"not a .jsonl input: {p}")
-        checked.append(p)
+        checked.append(current_output(spark, p))
     return checked
 
 
@@ -120,29 +121,46 @@ def read_jsonl_lines(lines: DataFrame, paths: Sequence[str] | None = None, schem
     return parse_jsonl_lines(staged, schema)
 
 
-def write_jsonl(df: DataFrame, path: str, check: Callable[[], None] | None = None) -> None:
-    """Write one JSON object per row to ``path``, in place of what was there.
+_VERSION, _MARK = "version-", "_complete-"
 
-    The rows go to ``<path>-new-<id>`` first.  When all are written and
-    ``check`` raises nothing, an earlier output moves to ``<path>-before-<id>``,
-    which is the owner's to delete, and the new one takes its place.  A write
-    that fails leaves its new folder behind and ``path`` untouched.
+
+def current_output(spark: SparkSession, path: str) -> str:
+    """The folder with the JSONL parts of ``path``: of an output of :func:`write_jsonl` the latest complete version."""
+    names = list_names(spark, path)
+    complete = [n.removeprefix(_MARK) for n in names if n.startswith(_MARK)]
+    if complete:
+        return f"{path.rstrip('/')}/{_VERSION}{max(complete)}"
+    if any(n.startswith(_VERSION) for n in names):
+        raise FileNotFoundError(f"no write has been completed at {path}")
+    return path
+
+
+def write_jsonl(df: DataFrame, path: str, check: Callable[[], None] | None = None) -> str:
+    """Write one JSON object per row to ``path``, in place of what was there; returns the new version's folder.
+
+    Every write makes a folder of its own below ``path``.  When all rows are
+    written and ``check`` raises nothing, an empty file that names the version
+    is created beside it.  That is one step on any store, and nothing is
+    renamed or overwritten: readers find the earlier output until then, and the
+    new one from then on.  Who has opened an earlier version can go on reading
+    it; replaced and unfinished versions are the owner's to delete.
 
     NULL fields are written as ``null``; no rows still creates an empty output.
     """
-    spark, run = df.sparkSession, uuid.uuid4().hex[:12]
-    path = path.rstrip("/")
-    df.write.options(**_WRITE_OPTIONS).json(f"{path}-new-{run}")
+    spark, path = df.sparkSession, path.rstrip("/")
+    numbers = [int(n.split("-")[1]) for n in list_names(spark, path) if n.startswith((_VERSION, _MARK))]
+    version = f"{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
+    df.write.options(**_WRITE_OPTIONS).json(f"{path}/{_VERSION}{version}")
     if check:
         check()
-    if path_exists(spark, path):
-        rename_path(spark, path, f"{path}-before-{run}")
-    rename_path(spark, f"{path}-new-{run}", path)
+    create_mark(spark, f"{path}/{_MARK}{version}")
+    return f"{path}/{_VERSION}{version}"
 
 
 def read_corpus_jsonl(spark: SparkSession, path: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
     """Read JSONL written by :func:`write_jsonl` with an explicit schema."""
-    return spark.read.schema(schema).option("mode", "FAILFAST").option("maxStringLen", MAX_STRING).json(path)
+    parts = current_output(spark, path)
+    return spark.read.schema(schema).option("mode", "FAILFAST").option("maxStringLen", MAX_STRING).json(parts)
 
 
 # Characters Spark escapes in partition directory names.

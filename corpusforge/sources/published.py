@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 from corpusforge.schema import CORPUS_SCHEMA
+from corpusforge.session import list_names, path_exists, rename_path
 
 
 def _holds_nothing(err: AnalysisException) -> bool:
@@ -42,3 +43,20 @@ def write_published(df: DataFrame, target: str) -> None:
     adds nothing.
     """
     df.write.mode("append").option("mapreduce.fileoutputcommitter.algorithm.version", "1").parquet(target)
+
+
+def append_once(df: DataFrame, target: str, token: str) -> None:
+    """Append rows to the dataset at ``target`` under a name, so that doing it again with that name adds nothing.
+
+    The rows are first written to a folder below ``target`` that readers skip.
+    When all are there, their files move into the dataset, one rename each.  A
+    run stopped before that starts over; one stopped while files move only moves
+    the rest.  The emptied folder stays as the mark of what is done.
+    """
+    spark = df.sparkSession
+    staging = f"{target.rstrip('/')}/_append-{token}"
+    if not path_exists(spark, f"{staging}/_SUCCESS"):
+        df.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(staging)
+    for name in list_names(spark, staging):
+        if name.startswith("part-"):
+            rename_path(spark, f"{staging}/{name}", f"{target.rstrip('/')}/{token}-{name}")

@@ -15,7 +15,7 @@ from corpusforge.plans.build import build_corpus
 from corpusforge.plans.export import export_languages
 from corpusforge.plans.publish import publish_corpus
 from corpusforge.schema import CORPUS_COLUMNS, CORPUS_SCHEMA
-from corpusforge.sources.jsonl import read_corpus_jsonl, write_jsonl, write_jsonl_partitioned, read_jsonl_partitioned
+from corpusforge.sources.jsonl import current_output, read_corpus_jsonl, write_jsonl, write_jsonl_partitioned, read_jsonl_partitioned
 from corpusforge.sources.published import read_published
 from corpusforge.sources.tables import read_blob_store, read_catalog, read_repo_tables
 
@@ -36,8 +36,9 @@ def test_jsonl_round_trip_keeps_nulls_and_text(spark, scratch):
     ]
     df = spark.createDataFrame(rows, CORPUS_SCHEMA)
     write_jsonl(df, scratch)
-    text = "".join(open(os.path.join(scratch, f), encoding="utf-8").read()
-                   for f in os.listdir(scratch) if f.startswith("part-"))
+    version = current_output(spark, scratch)
+    text = "".join(open(os.path.join(version, f), encoding="utf-8").read()
+                   for f in os.listdir(version) if f.startswith("part-"))
     assert '"commit_date":null' in text
     assert multiset(read_corpus_jsonl(spark, scratch).collect()) == multiset(rows)
     write_jsonl(df.limit(0), scratch)
