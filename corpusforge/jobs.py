@@ -18,7 +18,7 @@ from corpusforge.operators import catalog as cat_ops
 from corpusforge.operators import gate, repo
 from corpusforge.operators.components import repo_blob_components as _components
 from corpusforge.operators.partitioning import spread_keys
-from corpusforge.plans import reports
+from corpusforge.plans import audit, reports
 from corpusforge.plans.build import assemble_corpus, build_corpus as _build, corpus_frames, ingest_report_frame
 from corpusforge.plans.build import corpus_counts as _corpus_counts
 from corpusforge.plans.catalog_ingest import ingest_catalog as _ingest_catalog
@@ -424,3 +424,13 @@ def catalog_license_agreement(spark: SparkSession, root: str) -> DataFrame:
 def upload_file_summary(spark: SparkSession, root: str) -> DataFrame:
     """Per upload file: lines, accepted suffix, bad lines, lines without ``source``."""
     return reports.upload_file_summary(read_table(spark, root, "jsonl_uploads"))
+
+
+def audit_published(spark: SparkSession, root: str) -> DataFrame:
+    """Published rows that break what a corpus build guarantees, with the broken rules."""
+    return audit.audit_published(read_published(spark, root), CONFIG)
+
+
+def license_by_copy(spark: SparkSession, root: str) -> DataFrame:
+    """Repository texts in the corpus whose license label depends on the copy that is kept."""
+    return audit.license_by_copy(read_repo_tables(spark, root), CONFIG)
