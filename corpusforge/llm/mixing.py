@@ -52,36 +52,51 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], max_copies: int)
     )
 
 
-def _newton_step(margin: str, target: Column, max_copies: int) -> Column:
-    """One Newton step on the multipliers of ``margin``; each is a dimension of its own, so no matrix is needed."""
-    same = Window.partitionBy(margin)
-    rate = F.exp("log_rate")
-    reached = F.sum(F.col("words") * F.least(rate, F.lit(float(max_copies)))).over(same)
-    slope = F.sum(F.when(rate < max_copies, F.col("words") * rate).otherwise(0.0)).over(same)
-    step = F.when(slope > 0, (target - reached) / slope).otherwise(0.0)
-    return F.col("log_rate") + F.greatest(F.lit(-1.0), F.least(F.lit(1.0), step))
+def _fitted(state: DataFrame, margin: str, target: str, max_copies: int, steps: int) -> DataFrame:
+    """Newton steps on the multipliers of ``margin``; each is a dimension of its own, so no matrix is needed.
 
-
-def balanced_rates(cells: DataFrame, max_copies: int, tolerance: float = 1e-3) -> DataFrame:
+    What a multiplier's factor reaches grows in straight pieces, flatter with
+    every rate that comes to its limit.  Starting where it would be right
+    without any limit, each step ends at the solution or before it, so none is
+    ever taken back, and there are at most as many as rates.
+    """
+    same, rate, limit = Window.partitionBy(margin), F.exp("log_rate"), F.lit(float(max_copies))
+    unlimited = F.sum(F.col("words") * rate).over(same)
+    start = F.when((unlimited > 0) & (F.col(target) > 0), F.ln(F.col(target) / unlimited)).otherwise(0.0)
+    state = state.withColumn("log_rate", F.col("log_rate") + start)
+    for _ in range(steps):
+        missing = F.col(target) - F.sum(F.col("words") * F.least(rate, limit)).over(same)
+        slope = F.sum(F.when(rate < limit, F.col("words") * rate).otherwise(0.0)).over(same)
+        step = F.when((slope > 0) & (missing > 0), F.log1p(missing / slope)).otherwise(0.0)
+        state = state.withColumn("log_rate", F.col("log_rate") + step)
+    return state
+
+
+def balanced_rates(cells: DataFrame, max_copies: int, tolerance: float = 1e-3, rounds: int = 10) -> DataFrame:
     """Solve the dual over one row per ``source, lang`` with ``words`` and the source's ``target``; adds ``rate``.
 
-    Stops when a round of steps changes no rate by ``tolerance``.  The last
-    steps are for the sources, so their targets hold where both can't.
+    Languages and sources are fitted in turns until a round changes no rate by
+    ``tolerance``; where they contradict each other that may never be, so it ends
+    after ``rounds``.  Then the sources are fitted until all targets hold.
     """
     language_words = F.sum("words").over(Window.partitionBy("lang"))
     state = cells.withColumn("language_target", language_words.cast("double")).withColumn("log_rate", F.lit(0.0)).checkpoint()
-    limit = F.lit(float(max_copies))
-    while True:
-        moved = state.withColumn("before", F.least(F.exp("log_rate"), limit)).withColumn(
-            "log_rate", _newton_step("lang", F.col("language_target"), max_copies)
-        )
-        for _ in range(4):
-            moved = moved.withColumn("log_rate", _newton_step("source", F.col("target"), max_copies))
-        seen = Observation()
-        change = F.abs(F.least(F.exp("log_rate"), limit) - F.col("before"))
-        state = moved.observe(seen, F.max(change).alias("change")).drop("before").checkpoint()
+    rate = F.least(F.exp("log_rate"), F.lit(float(max_copies)))
+    for _ in range(rounds):
+        fitted = _fitted(state.withColumn("before", rate), "lang", "language_target", max_copies, 2)
+        fitted, seen = _fitted(fitted, "source", "target", max_copies, 3), Observation()
+        state = fitted.observe(seen, F.max(F.abs(rate - F.col("before"))).alias("change")).drop("before").checkpoint()
         if (seen.get["change"] or 0.0) < tolerance:
-            return state.withColumn("rate", F.least(F.exp("log_rate"), limit)).select("source", "lang", "rate")
+            break
+    steps = 4
+    while True:
+        fitted, seen = _fitted(state, "source", "target", max_copies, steps), Observation()
+        missing = F.col("target") - F.sum(F.col("words") * rate).over(Window.partitionBy("source"))
+        final = fitted.withColumn("missing", missing / F.greatest("target", F.lit(1.0)))
+        final = final.observe(seen, F.max("missing").alias("missing")).select("source", "lang", rate.alias("rate")).checkpoint()
+        if (seen.get["missing"] or 0.0) < 1e-6:
+            return final
+        steps *= 2
 
 
 def _copies_of_source(sizes: pd.DataFrame, max_copies: int) -> pd.DataFrame:
