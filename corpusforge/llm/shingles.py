@@ -62,6 +62,15 @@ def word_hashes(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]
         first = last
 
 
+def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every run of ``width`` words, by its first one, from the hashes of the words."""
+    n = max(0, len(hashes) - width + 1)
+    joined = np.zeros(n, np.uint64)
+    for i, factor in enumerate(_factors(width, 2)):
+        joined += hashes[i : i + n] * factor
+    return mixed(joined)
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """The sorted distinct hashes of each text's ``width``-word shingles.
 
