@@ -9,10 +9,11 @@ from __future__ import annotations
 
 import heapq
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from corpusforge.llm.text import whole_text
+from corpusforge.session import list_names, path_exists
 
 SLOTS = 4096
 
@@ -72,23 +73,42 @@ def load_map(docs: DataFrame, folder: str, version: int) -> DataFrame:
     return docs.sparkSession.read.schema("virtual_slot int, shard int").parquet(f"{folder}/version={version}")
 
 
+def stored_versions(spark: SparkSession, folder: str) -> tuple[int | None, int]:
+    """The number of the newest map below ``folder`` that was stored whole, if any, and the next free number."""
+    versions = sorted(int(n.partition("=")[2]) for n in list_names(spark, folder) if n.startswith("version="))
+    whole = [v for v in versions if path_exists(spark, f"{folder}/version={v}/_SUCCESS")]
+    return max(whole, default=None), max(versions, default=-1) + 1
+
+
 def shard_documents(docs: DataFrame, folder: str, shards: int = 16, slots: int = SLOTS) -> DataFrame:
     """Put every row of ``docs`` (``doc_id, text``) into a shard of nearly equal bytes.
 
     Adds ``size`` (UTF-8 bytes of the text, null counting as none, plus 1),
     ``virtual_slot`` and ``shard``, replacing columns of those names.  The
-    even first map and the edited one are stored below ``folder`` as versions
-    0 and 1.  No text is shuffled: the bytes of each slot are summed where the
-    rows are, and the map is broadcast, with one row per slot.
+    latest map below ``folder``, or an even one stored first, is edited
+    for the present sizes and number of shards and stored as the next version;
+    so documents that were sharded before mostly stay where they are.  No text
+    is shuffled: the bytes of each slot are summed where the rows are, and the
+    map is broadcast, with one row per slot.
 
     Rows with one id lie in one shard, also if they repeat.  Rows with null
     ids are placed by their text.  An empty table gives an empty table.
     """
+    spark = docs.sparkSession
     sized = with_slot(docs, slots).withColumn("size", F.octet_length(whole_text(F.col("text"))).cast("long") + 1)
-    before = first_map(shards, slots)
-    save_map(docs, before, folder, 0)
-    save_map(docs, rebalance(before, slot_sizes(sized), shards), folder, 1)
-    return sized.drop("shard").join(F.broadcast(load_map(docs, folder, 1)), "virtual_slot")
+    version, free = stored_versions(spark, folder)
+    if version is None:
+        version, free, before = free, free + 1, first_map(shards, slots)
+        save_map(docs, before, folder, version)
+    else:
+        before = [shard for _, shard in sorted(load_map(docs, folder, version).collect())]
+        if len(before) != slots:
+            raise ValueError(f"the map in {folder} has {len(before)} slots, not {slots}")
+    edited = rebalance(before, slot_sizes(sized), shards)
+    if edited != before:
+        version = free
+        save_map(docs, edited, folder, version)
+    return sized.drop("shard").join(F.broadcast(load_map(docs, folder, version)), "virtual_slot")
 
 
 def number_in_shards(sharded: DataFrame) -> DataFrame:
