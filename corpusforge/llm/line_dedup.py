@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from corpusforge.llm.text import fold_case, strip, whole_text
+from corpusforge.session import checkpoint_root
 
 
 def _line_hash(key: Column) -> Column:
@@ -33,6 +34,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
     one document and are treated alike.  Rows with a null id are left as they
     are and count for no line.  An empty table gives an empty table.
     """
+    checkpoint_root(docs.sparkSession)
     lines = docs.select(
         "doc_id",
         F.explode(
@@ -52,6 +54,7 @@ def drop_shared_lines(docs: DataFrame, min_chars: int = 40, min_documents: int =
         .agg(F.count_distinct("doc_id").alias("holders"), F.max("doc_id").alias("keeper"))
         .where(F.col("holders") >= min_documents)
         .select("line", "keeper")
+        .checkpoint()  # so that the many holders of a common line can be dealt out in the join
     )
     lost = (
         lines.join(shared, "line")
