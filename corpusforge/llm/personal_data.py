@@ -31,8 +31,11 @@ _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _NOT_DIGIT = re.compile(r"[^0-9]+")
 _CODE_SIGNS = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789_/+-")
 _CODE_END = re.compile(r"[0-9][A-Za-z0-9_/+-]*")
-_HEX_KEY = re.compile(r"(?=.*[0-9])(?=.*[A-Fa-f])[0-9A-Fa-f]{32,64}")
-_BEFORE = re.compile(r"([^\W\d_]+)([^\w]*)\Z")
+_HEX_KEY = re.compile(r"(?=[^0-9]*[0-9])(?=[0-9]*[A-Fa-f])[0-9A-Fa-f]{32,}")
+# A sign that gives a value to the word before it, and the value: in quotes, or a number with gaps, or all up to a blank.
+_GIVEN = re.compile(
+    r"""[=:][ \t]*(?:(["'`])(?P<quoted>[^"'`\r\n]+)\1|(?P<bare>[0-9(][0-9 ().-]*[0-9](?![^\s,;"'`<>)\]}])|[^\s,;"'`<>()\[\]{}]+(?<![.:!?])))"""
+)
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -86,29 +89,48 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted((start, kind, end) for kind, find in enumerate(finders) for start, end in find(text))
 
 
-def _codes(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Unbroken codes of 6 to 128 letters and digits, 3 digits or more, that no base span touches."""
+def _codes(text: str) -> Iterator[tuple[int, int]]:
+    """Unbroken codes of letters, digits and a few signs, with at least one digit."""
     done = 0
-    spans = iter([*taken, (len(text) + 1, 0, len(text) + 1)])
-    span = next(spans)
     for m in _CODE_END.finditer(text):
         start, end = m.span()
         while start > done and text[start - 1] in _CODE_SIGNS:
             start -= 1
         done = end
+        yield start, end
+
+
+def _candidates(text: str, taken: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """What may be an identifier without a regular form: values given to a word, and codes; none touches a base span.
+
+    A value is taken whole, whatever it is made of, and codes within it are not taken again.
+    """
+    given = [m.span("quoted" if m["quoted"] else "bare") for m in _GIVEN.finditer(text)]
+    done, spans = 0, iter([*taken, (len(text) + 1, 0, len(text) + 1)])
+    span = next(spans)
+    for start, negative_end in sorted({(a, -b) for a, b in (*given, *_codes(text))}):
+        end = -negative_end
+        if start < done:
+            continue
         while span[2] <= start:
             span = next(spans)
-        if 6 <= end - start <= 128 and span[0] >= end and sum(c.isdigit() for c in text[start:end]) >= 3:
+        if span[0] >= end:
+            done = end
             yield start, end
 
 
 def _context(text: str, start: int, end: int) -> str | None:
     """The word before a span with the signs after it, and the sign that ends the span."""
-    before = _BEFORE.search(text[max(0, start - 40) : start].lower())
-    if not before:
+    word_end = start
+    while word_end and not (text[word_end - 1].isalnum() or text[word_end - 1] == "_"):
+        word_end -= 1
+    word = word_end
+    while word and text[word - 1].isalpha():
+        word -= 1
+    if word == word_end:
         return None
     after = text[end : end + 1]
-    return f"{before[1]}{''.join(before[2].split())}_{'' if after.isspace() else after}"
+    return f"{text[word:word_end].lower()}{''.join(text[word_end:start].split())}_{'' if after.isspace() else after}"
 
 
 _FOUND = pa.struct(
@@ -124,7 +146,7 @@ def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             spans = base_spans(text)
             secrets = [
                 (start, len(BASE_KINDS) if _HEX_KEY.fullmatch(text, start, end) else None, end)
-                for start, end in _codes(text, spans)
+                for start, end in _candidates(text, spans)
             ]
             found.append(
                 [
