@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from corpusforge.config import DEFAULT_EXPORT_LANGUAGES, DEFAULT_LANGUAGES, CorpusConfig
 from corpusforge.operators import catalog as cat_ops
 from corpusforge.operators import gate, repo
+from corpusforge.operators.closest_copy import closest_repo_copy as _closest_copy
 from corpusforge.operators.components import repo_blob_components as _components
 from corpusforge.operators.partitioning import spread_keys
 from corpusforge.plans import audit, reports
@@ -334,6 +335,11 @@ def repo_blob_components(spark: SparkSession, root: str) -> DataFrame:
     return _components(_files(spark, root))
 
 
+def closest_repo_copy(spark: SparkSession, root: str) -> DataFrame:
+    """For each repository the other one that holds most of its files."""
+    return _closest_copy(_files(spark, root))
+
+
 def catalog_repeated_rows(spark: SparkSession, root: str) -> DataFrame:
     """Catalog rows listed more than once."""
     return reports.catalog_repeated_rows(read_catalog(spark, root))

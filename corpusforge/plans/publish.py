@@ -1,4 +1,4 @@
-"""Publish JSONL corpus files by appending their rows to the published dataset.
+"""Publish JSONL corpus files by appending their rows to the published dataset, and take rows back out of it.
 
 Every input is read once: its lines are checked and parsed into a staging
 folder, and the dataset grows from there when nothing speaks against it.  Only
@@ -19,7 +19,7 @@ from corpusforge.plans.build import BuildResult, build_corpus
 from corpusforge.schema import CORPUS_SCHEMA
 from corpusforge.session import remove_path, ship_package, work_path
 from corpusforge.sources.jsonl import JSONL_SUFFIX, MAX_STRING, check_jsonl_paths
-from corpusforge.sources.published import read_published, read_published_or_empty, write_published
+from corpusforge.sources.published import read_published, read_published_or_empty, rewrite_published, write_published
 
 
 def _type_text(dt: T.DataType) -> str:
@@ -62,6 +62,16 @@ def read_lines(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
     return spark.read.text(list(paths)).select(F.col("_metadata.file_path").alias("file_path"), F.col("value").alias("line"))
 
 
+def _first_fault(staged: DataFrame) -> Exception | None:
+    """What to raise for staged lines of which one is faulty."""
+    first = staged.where(F.col("fault").isNotNull()).agg(F.min(F.struct("fault", "file_path"))).first()[0]
+    if first is None:
+        return None
+    if first["fault"] == BAD_LINE:
+        return ValueError(f"a line is not one complete JSON object: {first['file_path']}")
+    return TypeError(f"a value is of another type than its column: {first['file_path']}")
+
+
 def publish_corpus(spark: SparkSession, paths: Sequence[str], target: str,
                    schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
     """Append the rows of ``paths`` to the dataset at ``target``; returns the dataset after.
@@ -78,17 +88,80 @@ def publish_corpus(spark: SparkSession, paths: Sequence[str], target: str,
     if checked:
         folder = work_path(spark, "staged-lines")
         staged = stage_lines(read_lines(spark, checked), schema, folder)
-        first = staged.where(F.col("fault").isNotNull()).agg(F.min(F.struct("fault", "file_path"))).first()[0]
-        if first is None:
+        fault = _first_fault(staged)
+        if fault is None:
             write_published(staged.select("row.*"), target)
         remove_path(spark, folder)
-        if first is not None and first["fault"] == BAD_LINE:
-            raise ValueError(f"a line is not one complete JSON object: {first['file_path']}")
-        if first is not None:
-            raise TypeError(f"a value is of another type than its column: {first['file_path']}")
+        if fault:
+            raise fault
     return read_published_or_empty(spark, target, schema)
 
 
+def remove_equal_rows(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` without one equal row for each row of ``gone``; NULLs are equal, and so are a missing column and NULL.
+
+    Rows that resemble none of ``gone`` pass without being grouped, by a hash
+    of all columns.  The others are counted, and what is left of very many
+    equal rows is written out by many tasks.
+    """
+    spark, block = rows.sparkSession, 1000
+    rows, gone = (
+        a.unionByName(spark.createDataFrame([], b.schema), allowMissingColumns=True) for a, b in ((rows, gone), (gone, rows))
+    )
+    columns = rows.columns
+    key = F.xxhash64(*columns).alias("_key")
+    rows, gone = rows.select("*", key), gone.select("*", key)
+    keys = gone.select("_key").distinct()
+    alike = rows.join(keys, "_key", "left_semi").select(*rows.columns, F.lit(1).alias("_n"))
+    left = (
+        alike.unionByName(gone.withColumn("_n", F.lit(-1)))
+        .groupBy(*rows.columns)
+        .agg(F.sum("_n").alias("_n"))
+        .where(F.col("_n") > 0)
+        .withColumn("_block", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / block))))
+        .repartition("_key", "_block")
+    )
+    copies = F.least(F.lit(block), F.col("_n") - F.col("_block") * block).cast("int")
+    repeated = left.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), copies)))
+    return rows.join(keys, "_key", "left_anti").select(*columns).unionByName(repeated.select(*columns))
+
+
+def withdraw_files(spark: SparkSession, paths: Sequence[str], target: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
+    """Take the rows of ``paths`` back out of the dataset at ``target``; returns the dataset after.
+
+    Undoes :func:`publish_corpus` and checks files as that does, before anything
+    changes.  Each line removes one row equal to it, if there is one left; so a
+    file that was published twice stays published once.
+    """
+    checked = check_jsonl_paths(spark, paths)
+    existing = read_published(spark, target)
+    if not checked or existing is None:
+        return read_published_or_empty(spark, target, schema)
+    check_compatible(existing.schema, schema)
+    folder = work_path(spark, "staged-lines")
+    staged = stage_lines(read_lines(spark, checked), schema, folder)
+    fault = _first_fault(staged)
+    if fault is None:
+        rewrite_published(spark, target, lambda rows: remove_equal_rows(rows, staged.select("row.*")))
+    remove_path(spark, folder)
+    if fault:
+        raise fault
+    return read_published_or_empty(spark, target, schema)
+
+
+def replace_source(spark: SparkSession, target: str, source: str, rows: DataFrame) -> DataFrame:
+    """Put ``rows`` in place of all published rows whose ``source`` is ``source``; returns the dataset after.
+
+    For a fresh build of one input, which publishing would only add to the old
+    one.  No rows just remove the old ones; doing it again changes nothing.
+    """
+    existing = read_published(spark, target)
+    if existing is not None:
+        check_compatible(existing.schema, rows.schema)
+    others = ~F.col("source").eqNullSafe(source)
+    return rewrite_published(spark, target, lambda old: old.where(others).unionByName(rows, allowMissingColumns=True))
+
+
 def build_and_publish(spark: SparkSession, output: str, target: str, *inputs, **settings) -> BuildResult:
     """Build the corpus at ``output`` and append just what this build wrote to the dataset at ``target``.
 

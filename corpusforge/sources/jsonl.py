@@ -7,7 +7,6 @@ write leaves the earlier corpus as it was.
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from typing import Iterable, Sequence
 
@@ -17,7 +16,8 @@ from pyspark.sql import types as T
 
 from corpusforge.functions.json_lines import json_object_keys_strict
 from corpusforge.schema import CORPUS_SCHEMA
-from corpusforge.session import create_mark, list_names, path_exists, ship_package
+from corpusforge.session import list_names, path_exists, ship_package
+from corpusforge.sources.versions import VERSION, complete_versions, write_version
 
 JSONL_SUFFIX = ".jsonl"
 # Spark's readers refuse texts over 20 million characters unless told otherwise.
@@ -121,16 +121,12 @@ def read_jsonl_lines(lines: DataFrame, paths: Sequence[str] | None = None, schem
     return parse_jsonl_lines(staged, schema)
 
 
-_VERSION, _MARK = "version-", "_complete-"
-
-
 def current_output(spark: SparkSession, path: str) -> str:
     """The folder with the JSONL parts of ``path``: of an output of :func:`write_jsonl` the latest complete version."""
-    names = list_names(spark, path)
-    complete = [n.removeprefix(_MARK) for n in names if n.startswith(_MARK)]
+    complete = complete_versions(spark, path)
     if complete:
-        return f"{path.rstrip('/')}/{_VERSION}{max(complete)}"
-    if any(n.startswith(_VERSION) for n in names):
+        return complete[-1]
+    if any(n.startswith(VERSION) for n in list_names(spark, path)):
         raise FileNotFoundError(f"no write has been completed at {path}")
     return path
 
@@ -138,23 +134,11 @@ def current_output(spark: SparkSession, path: str) -> str:
 def write_jsonl(df: DataFrame, path: str, check: Callable[[], None] | None = None) -> str:
     """Write one JSON object per row to ``path``, in place of what was there; returns the new version's folder.
 
-    Every write makes a folder of its own below ``path``.  When all rows are
-    written and ``check`` raises nothing, an empty file that names the version
-    is created beside it.  That is one step on any store, and nothing is
-    renamed or overwritten: readers find the earlier output until then, and the
-    new one from then on.  Who has opened an earlier version can go on reading
-    it; replaced and unfinished versions are the owner's to delete.
-
-    NULL fields are written as ``null``; no rows still creates an empty output.
+    Readers find the earlier output until all rows are written and ``check``
+    has raised nothing (see :mod:`corpusforge.sources.versions`).  NULL fields
+    are written as ``null``; no rows still creates an empty output.
     """
-    spark, path = df.sparkSession, path.rstrip("/")
-    numbers = [int(n.split("-")[1]) for n in list_names(spark, path) if n.startswith((_VERSION, _MARK))]
-    version = f"{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:12]}"
-    df.write.options(**_WRITE_OPTIONS).json(f"{path}/{_VERSION}{version}")
-    if check:
-        check()
-    create_mark(spark, f"{path}/{_MARK}{version}")
-    return f"{path}/{_VERSION}{version}"
+    return write_version(df.sparkSession, path, lambda folder: df.write.options(**_WRITE_OPTIONS).json(folder), check)
 
 
 def read_corpus_jsonl(spark: SparkSession, path: str, schema: T.StructType = CORPUS_SCHEMA) -> DataFrame:
