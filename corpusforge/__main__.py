@@ -28,14 +28,12 @@ def _parser() -> argparse.ArgumentParser:
     b.add_argument("--no-repo-tables", action="store_true")
     b.add_argument("--catalog-folders", default=None,
                    help="read the catalog from one Parquet folder per language under this folder")
-    b.add_argument("--tokenizer", default="whitespace", help="'whitespace' or a tokenizer.json path")
     b.add_argument("--max-unreadable", type=float, default=None,
                    help="fail when more than this share of fetched catalog rows is unreadable")
     e = sub.add_parser("export", help="write one JSONL output per catalog language")
     e.add_argument("--tables", required=True)
     e.add_argument("--output", required=True)
     e.add_argument("--languages", nargs="*", default=list(DEFAULT_EXPORT_LANGUAGES))
-    e.add_argument("--tokenizer", default="whitespace")
     e.add_argument("--catalog-folders", default=None,
                    help="read the catalog from one Parquet folder per language under this folder")
     u = sub.add_parser("publish", help="append JSONL files to the published dataset")
@@ -67,7 +65,7 @@ def main(argv: list[str] | None = None) -> int:
         result = build_corpus(
             spark, args.output, catalog(), read_blob_store(spark, args.tables),
             None if args.no_repo_tables else read_repo_tables(spark, args.tables), args.languages,
-            CorpusConfig(tokenizer=args.tokenizer, max_unreadable_fraction=args.max_unreadable),
+            CorpusConfig(max_unreadable_fraction=args.max_unreadable),
         )
         _print_rows(result.report)
         _print_rows(result.counts)
@@ -76,7 +74,7 @@ def main(argv: list[str] | None = None) -> int:
 
         result = export_languages(
             spark, catalog(), read_blob_store(spark, args.tables), args.output,
-            args.languages, CorpusConfig(tokenizer=args.tokenizer),
+            args.languages,
         )
         for language, n in result.counts.items():
             print(json.dumps({"language": language, "n_rows": n}))

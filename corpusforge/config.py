@@ -71,8 +71,6 @@ class Limits:
 class CorpusConfig:
     """Everything a build needs besides its inputs.
 
-    ``tokenizer`` is ``"whitespace"`` (runs inside the JVM) or the path of a
-    ``tokenizer.json`` file for a subword tokenizer (runs in Arrow batches).
     ``repo_content_format`` says whether repository content is ``"base64"`` or
     ``"plain"`` text, and ``repo_charset`` how its bytes are read.
     ``max_unreadable_fraction`` turns a mostly unreadable catalog into an
@@ -84,7 +82,6 @@ class CorpusConfig:
     extra_language_extensions: Mapping[str, str] = EXTRA_LANGUAGE_EXTENSIONS
     permissive_licenses: frozenset[str] = field(default_factory=load_permissive_licenses)
     limits: Limits = Limits()
-    tokenizer: str = "whitespace"
     repo_content_format: str = "base64"
     repo_charset: str = "ISO-8859-1"
     suffix_ignore_case: bool = False

@@ -94,12 +94,12 @@ def with_line_count(spark: SparkSession, root: str) -> DataFrame:
 
 def with_token_count(spark: SparkSession, root: str) -> DataFrame:
     """Whitespace token count of every decodable repository text."""
-    return gate.with_token_count(_decoded(spark, root).where("ok"), "text", CONFIG.tokenizer).select("id", "num_tokens")
+    return gate.with_token_count(_decoded(spark, root).where("ok"), "text").select("id", "num_tokens")
 
 
 def size_gate(spark: SparkSession, root: str) -> DataFrame:
     """Decodable repository texts that pass the gate, with their counts."""
-    return gate.size_gate(_decoded(spark, root).where("ok"), "text", CONFIG.limits, CONFIG.tokenizer).select(
+    return gate.size_gate(_decoded(spark, root).where("ok"), "text", CONFIG.limits).select(
         "id", "num_lines", "num_tokens"
     )
 
@@ -118,7 +118,7 @@ def filter_line_count(spark: SparkSession, root: str) -> DataFrame:
 
 def filter_token_budget(spark: SparkSession, root: str) -> DataFrame:
     """Decodable repository texts within the token ceiling."""
-    counted = gate.with_token_count(_decoded(spark, root).where("ok"), "text", CONFIG.tokenizer)
+    counted = gate.with_token_count(_decoded(spark, root).where("ok"), "text")
     return gate.filter_token_budget(counted, "num_tokens", CONFIG.limits.max_tokens).select("id", "num_tokens")
 
 
@@ -195,7 +195,7 @@ def fetch_blobs(spark: SparkSession, root: str) -> DataFrame:
 def _opened_rows(spark: SparkSession, root: str) -> DataFrame:
     rows = read_catalog(spark, root).withColumn("requested_language", F.col("language"))
     keys = spread_keys(rows.select("blob_id", "src_encoding").distinct(), "blob_id")
-    objects = cat_ops.open_objects(keys, read_blob_store(spark, root), CONFIG.limits, CONFIG.tokenizer)
+    objects = cat_ops.open_objects(keys, read_blob_store(spark, root), CONFIG.limits)
     return cat_ops.join_on_object(rows, objects)
 
 

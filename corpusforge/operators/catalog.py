@@ -16,7 +16,7 @@ from corpusforge.config import CATALOG_EXTENSIONS, HOST_URL, SOURCE_CATALOG, Lim
 from corpusforge.functions.codecs import gunzip, open_blob
 from corpusforge.functions.dates import iso_commit_date
 from corpusforge.functions.paths import extension_allowed
-from corpusforge.operators.gate import WHITESPACE, with_gate
+from corpusforge.operators.gate import with_gate
 from corpusforge.operators.partitioning import keep_wanted, spread_keys
 from corpusforge.schema import CATALOG_COLUMNS, CORPUS_COLUMNS, PROJECTED_CATALOG_COLUMNS
 from corpusforge.session import ship_package
@@ -111,7 +111,7 @@ def open_keys(keys: DataFrame, blob_store: DataFrame) -> DataFrame:
     )
 
 
-def open_objects(keys: DataFrame, blob_store: DataFrame | ObjectStore, limits: Limits, tokenizer: str = WHITESPACE) -> DataFrame:
+def open_objects(keys: DataFrame, blob_store: DataFrame | ObjectStore, limits: Limits) -> DataFrame:
     """Open and gate each distinct ``(blob_id, src_encoding)`` once.
 
     Returns one row per key with ``found``, ``unzipped``, ``content`` and the
@@ -121,7 +121,7 @@ def open_objects(keys: DataFrame, blob_store: DataFrame | ObjectStore, limits: L
     it.
     """
     opened = read_objects(keys, blob_store) if isinstance(blob_store, ObjectStore) else open_keys(keys, blob_store)
-    return with_gate(opened, "content", limits, tokenizer)
+    return with_gate(opened, "content", limits)
 
 
 def join_on_object(rows: DataFrame, objects: DataFrame) -> DataFrame:
@@ -141,7 +141,6 @@ def catalog_outcomes(
     rows: DataFrame,
     blob_store: DataFrame | ObjectStore,
     limits: Limits = Limits(),
-    tokenizer: str = WHITESPACE,
     allow_lists: Mapping[str, tuple[str, ...]] | None = CATALOG_EXTENSIONS,
     object_partitions: int | None = None,
     wanted_bits: int = 1 << 26,
@@ -166,7 +165,7 @@ def catalog_outcomes(
     keys = spread_keys(ok.select("blob_id", "src_encoding").distinct(), "blob_id", partitions=object_partitions)
     if isinstance(blob_store, DataFrame):
         blob_store = keep_wanted(blob_store.select("blob_id", "payload"), ok.select("blob_id"), "blob_id", wanted_bits)
-    objects = open_objects(keys, blob_store, limits, tokenizer)
+    objects = open_objects(keys, blob_store, limits)
     # Rejected rows are only counted, so their text does not travel through the join-back.
     objects = objects.withColumn("content", F.when(F.col("reject_reason").isNull(), F.col("content")))
     tagged = join_on_object(ok, objects)

@@ -2,70 +2,16 @@
 
 Files are never truncated or split; a file over a limit is dropped whole.
 Cheap tests run first: the token count is only computed for texts whose line
-count passed, and a Python tokenizer only ever sees those texts.
+count passed.
 """
 
 from __future__ import annotations
 
-import functools
-from typing import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from corpusforge.config import Limits
 from corpusforge.functions.text import line_count, whitespace_token_count
-from corpusforge.session import ship_package
-
-WHITESPACE = "whitespace"
-
-
-@functools.lru_cache(maxsize=4)
-def _load_tokenizer(path: str):
-    from tokenizers import Tokenizer
-
-    tok = Tokenizer.from_file(path)
-    tok.no_truncation()
-    tok.no_padding()
-    return tok
-
-
-def _subword_counter(path: str):
-    @pandas_udf(T.LongType())
-    def count_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        tok = _load_tokenizer(path)
-        for texts in batches:
-            values = texts.tolist()
-            present = [i for i, t in enumerate(values) if t is not None]
-            counts: list = [None] * len(values)
-            if present:
-                enc = tok.encode_batch([values[i] for i in present], add_special_tokens=False)
-                for i, e in zip(present, enc):
-                    counts[i] = len(e.ids)
-            yield pd.Series(counts, dtype="Int64")
-
-    return count_tokens
-
-
-def token_count(text: str | Column, tokenizer: str = WHITESPACE) -> Column:
-    """Token count of a text: white-space runs, or a subword tokenizer file.
-
-    ``tokenizer`` is ``"whitespace"`` or the path of a ``tokenizer.json`` that
-    every executor can read.  Special tokens are not added and nothing is
-    truncated.  NULL text gives NULL.
-    """
-    t = F.col(text) if isinstance(text, str) else text
-    if tokenizer == WHITESPACE:
-        return whitespace_token_count(t)
-    return _subword_counter(tokenizer)(t)
-
-
-def _ship_for(df: DataFrame, tokenizer: str) -> None:
-    if tokenizer != WHITESPACE:
-        ship_package(df.sparkSession)
 
 
 def with_line_count(df: DataFrame, text_col: str = "content", out_col: str = "num_lines") -> DataFrame:
@@ -73,12 +19,9 @@ def with_line_count(df: DataFrame, text_col: str = "content", out_col: str = "nu
     return df.withColumn(out_col, line_count(text_col))
 
 
-def with_token_count(
-    df: DataFrame, text_col: str = "content", tokenizer: str = WHITESPACE, out_col: str = "num_tokens"
-) -> DataFrame:
-    """Add the token count of ``text_col``."""
-    _ship_for(df, tokenizer)
-    return df.withColumn(out_col, token_count(text_col, tokenizer))
+def with_token_count(df: DataFrame, text_col: str = "content", out_col: str = "num_tokens") -> DataFrame:
+    """Add the number of tokens of ``text_col``, which white space separates."""
+    return df.withColumn(out_col, whitespace_token_count(text_col))
 
 
 def drop_missing_content(df: DataFrame, text_col: str = "content") -> DataFrame:
@@ -101,7 +44,6 @@ def with_gate(
     df: DataFrame,
     text_col: str = "content",
     limits: Limits = Limits(),
-    tokenizer: str = WHITESPACE,
     reason_col: str = "reject_reason",
 ) -> DataFrame:
     """Add ``num_lines``, ``num_tokens`` and the first failing test of the gate.
@@ -110,17 +52,11 @@ def with_gate(
     ``token_count``, or NULL for a text that passes.  ``num_tokens`` is only
     computed for texts inside the line range.
     """
-    _ship_for(df, tokenizer)
     t = F.col(text_col)
     present = t.isNotNull() & (t != "")
     df = df.withColumn("num_lines", F.when(present, line_count(t)))
     lines_ok = F.col("num_lines").between(limits.min_lines, limits.max_lines)
-    if tokenizer == WHITESPACE:
-        tokens = F.when(lines_ok, whitespace_token_count(t))
-    else:
-        # A Python UDF inside CASE WHEN still runs on every row, so feed it NULL instead.
-        tokens = token_count(F.when(lines_ok, t), tokenizer)
-    df = df.withColumn("num_tokens", tokens)
+    df = df.withColumn("num_tokens", F.when(lines_ok, whitespace_token_count(t)))
     reason = (
         F.when(t.isNull(), F.lit("unreadable"))
         .when(t == "", F.lit("empty"))
@@ -143,10 +79,8 @@ def evaluated_once(value: Column) -> Column:
     return F.when(F.spark_partition_id() >= F.lit(0), value)
 
 
-def size_gate(
-    df: DataFrame, text_col: str = "content", limits: Limits = Limits(), tokenizer: str = WHITESPACE
-) -> DataFrame:
+def size_gate(df: DataFrame, text_col: str = "content", limits: Limits = Limits()) -> DataFrame:
     """Keep rows that pass the gate, with ``num_lines`` and ``num_tokens`` added."""
-    return with_gate(df, text_col, limits, tokenizer, "_gate_reason").where(F.col("_gate_reason").isNull()).drop(
+    return with_gate(df, text_col, limits, "_gate_reason").where(F.col("_gate_reason").isNull()).drop(
         "_gate_reason"
     )

@@ -35,7 +35,7 @@ def catalog_tagged(
     """
     rows = catalog if "requested_language" in catalog.columns else scan_catalog(catalog, languages)
     return catalog_outcomes(
-        rows, blob_store, cfg.limits, cfg.tokenizer, cfg.catalog_extensions if test_extension else None,
+        rows, blob_store, cfg.limits, cfg.catalog_extensions if test_extension else None,
         cfg.object_partitions, cfg.wanted_bits,
     )
 

@@ -41,7 +41,7 @@ EXPORT_SCHEMA = T.StructType([
 def export_tagged(catalog_rows: DataFrame, blob_store: DataFrame | ObjectStore, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:
     """Scanned rows with their export outcome: no extension test, then the gate."""
     return catalog_outcomes(
-        catalog_rows, blob_store, cfg.limits, cfg.tokenizer, allow_lists=None, object_partitions=cfg.object_partitions,
+        catalog_rows, blob_store, cfg.limits, allow_lists=None, object_partitions=cfg.object_partitions,
         wanted_bits=cfg.wanted_bits,
     )
 

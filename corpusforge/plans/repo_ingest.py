@@ -45,7 +45,7 @@ def repo_texts(tables: RepoTables, kept_ids: DataFrame, cfg: CorpusConfig = Corp
     wanted = keep_wanted(blobs.select("id", "content"), possible, "id", cfg.wanted_bits)
     named = spread_keys(wanted, "id").join(kept_ids, "id", "left_semi")
     decoded = decode_content(named, "content", cfg.repo_content_format, cfg.repo_charset, "text", "decoded")
-    return with_gate(decoded.select("id", "text"), "text", cfg.limits, cfg.tokenizer, "_gate_reason")
+    return with_gate(decoded.select("id", "text"), "text", cfg.limits, "_gate_reason")
 
 
 def repo_outcomes(tables: RepoTables, cfg: CorpusConfig = CorpusConfig()) -> DataFrame:

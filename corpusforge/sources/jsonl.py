@@ -152,9 +152,15 @@ _PARTITION_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^') | {chr(i) for i in range(1, 32)
 
 
 def partition_dir(column: str, value: str | None) -> str:
-    """Directory name of one partition value, escaped as Spark writes it."""
-    if value is None or value == "":
+    """Directory name of one partition value, escaped as Spark writes it.
+
+    Spark has one folder for NULL and ''.  To tell them apart, values of
+    underscores alone get one more: '' is in ``_``.
+    """
+    if value is None:
         return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    if not value.strip("_"):
+        value += "_"
     escaped = "".join(f"%{ord(ch):02X}" if ch in _PARTITION_ESCAPED else ch for ch in value)
     return f"{column}={escaped}"
 
@@ -173,7 +179,8 @@ def write_jsonl_partitioned(df: DataFrame, root: str, column: str, values: Itera
     metrics = [F.count_if(F.col(column) == F.lit(v)).alias(f"v{i}") for i, v in enumerate(listed)]
     observed = df.observe(obs, F.count(F.lit(1)).alias("total"), *metrics)
     (
-        observed.write.mode("overwrite")
+        observed.withColumn(column, F.regexp_replace(column, r"\A_*\z", "$0_"))
+        .write.mode("overwrite")
         .options(**_WRITE_OPTIONS)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
@@ -199,4 +206,5 @@ def write_jsonl_by_language(df: DataFrame, root: str, languages: Iterable[str] |
 def read_jsonl_partitioned(spark: SparkSession, root: str, schema: T.StructType, column: str) -> DataFrame:
     """Read every partition written by :func:`write_jsonl_partitioned`, with ``column`` restored."""
     full = T.StructType([f for f in schema.fields if f.name != column] + [T.StructField(column, T.StringType())])
-    return spark.read.schema(full).option("mode", "FAILFAST").option("maxStringLen", MAX_STRING).json(root)
+    rows = spark.read.schema(full).option("mode", "FAILFAST").option("maxStringLen", MAX_STRING).json(root)
+    return rows.withColumn(column, F.regexp_replace(column, r"\A(_*)_\z", "$1"))

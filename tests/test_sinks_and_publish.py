@@ -240,6 +240,14 @@ def test_build_from_language_folders(spark, scratch):
     assert multiset(from_folders.corpus.collect()) == multiset(from_table.corpus.collect())
 
 
+def test_empty_and_missing_languages_stay_apart(spark, scratch):
+    languages = [None, "", "_", "__", "a_", "_\n"]
+    write_jsonl_partitioned(spark.createDataFrame([corpus_row(language=x) for x in languages], CORPUS_SCHEMA), scratch, "language")
+    write_jsonl_partitioned(spark.createDataFrame([corpus_row(language="", content="new")], CORPUS_SCHEMA), scratch, "language", ["", "_"])
+    back = read_jsonl_partitioned(spark, scratch, CORPUS_SCHEMA, "language")
+    assert {(r.language, r.content) for r in back.collect()} == {("", "new"), (None, "x"), ("__", "x"), ("a_", "x"), ("_\n", "x")}
+
+
 def test_partition_names_match_spark_escaping(spark, scratch):
     rows = spark.createDataFrame([corpus_row(language="PL/I"), corpus_row(language="a=b#c")], CORPUS_SCHEMA)
     write_jsonl_partitioned(rows, scratch, "language")
