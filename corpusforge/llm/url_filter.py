@@ -133,8 +133,10 @@ def judge_pages(
         .join(_rank(hosts, forwards, "trust", damping, tolerance), "host")
         .join(_rank(hosts, backwards, "distrust", damping, tolerance), "host")
     )
-    blocked = ranks.where(F.col("distrust") - F.col("trust") > threshold * F.col("visits")).select(
-        F.col("host").alias("_blocked_host")
+    blocked = (
+        ranks.where(F.col("distrust") - F.col("trust") > threshold * F.col("visits"))
+        .select(F.col("host").alias("_blocked_host"))
+        .checkpoint()  # so that the many pages of a common host can be dealt out in the join
     )
     by_host = F.when(F.col("_blocked_host").isNotNull(), "block").otherwise("allow")
     return (
