@@ -4,6 +4,7 @@ import hashlib
 import random
 import string
 
+from corpusforge.llm import queries
 from corpusforge.llm.personal_data import KINDS, find_personal_data
 
 
@@ -34,3 +35,13 @@ def test_odd_rows_have_spans_of_their_own(spark):
     rows = [(1, "a@b.org", "x", "y"), (1, "a@b.org", "x", "y"), (None, "+49 30 1234567", "x", "y"), (2, None, "", ""), (3, "= \" : '" * 50_000, "", "")]
     got = find_personal_data(spark.createDataFrame(rows, "doc_id long, text string, spans string, kind string")).collect()
     assert sorted((str(r.doc_id), len(r.base), len(r.spans)) for r in got) == [("1", 1, 1), ("1", 1, 1), ("2", 0, 0), ("3", 0, 0), ("None", 1, 1)]
+
+
+def test_counts_of_every_kind_in_any_order(spark, scratch):
+    texts = {
+        1: "10.0.0.1 then 10.0.0.2, a@b.org, c@d.org and 4111 1111 1111 1111", 2: "+49 30 1234567", 3: "a@b.org", 4: None,
+        5: "4111-1111-1111-1111, +49 30 1234567, +49 30 7654321, 10.0.0.1",
+    }
+    spark.createDataFrame([*texts.items()], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    got = queries.personal_data(spark, scratch).select("doc_id", "n_email", "n_ip", "n_card", "n_phone").collect()
+    assert sorted(map(tuple, got)) == [(1, 2, 2, 1, 0), (2, 0, 0, 0, 1), (3, 1, 0, 0, 0), (4, 0, 0, 0, 0), (5, 0, 1, 1, 2)]
