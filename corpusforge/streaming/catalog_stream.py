@@ -35,7 +35,7 @@ BATCH_COLUMN = "batch_id"
 
 
 def catalog_stream(spark: SparkSession, source: str, schema: T.StructType | None = None,
-                   max_files_per_trigger: int = 1) -> DataFrame:
+                   max_files_per_trigger: int = 1000) -> DataFrame:
     """Arriving catalog files under ``source`` (a folder or glob), oldest first."""
     if schema is None:
         schema = spark.read.parquet(source).schema
@@ -95,7 +95,7 @@ def start_catalog_counts(
     output: str,
     checkpoint: str,
     schema: T.StructType | None = None,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 1000,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Start the running (language, visit day) counts, which include rows of any age."""

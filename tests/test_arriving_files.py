@@ -11,6 +11,7 @@ import pytest
 
 from corpusforge.schema import CORPUS_SCHEMA
 from corpusforge.sources import published
+from corpusforge.streaming.catalog_stream import read_counts, start_catalog_counts
 from corpusforge.streaming.lateness import read_late_rows, read_lateness, start_lateness_report
 from corpusforge.streaming.publish_stream import read_faulty_files, start_publish_stream
 
@@ -96,3 +97,13 @@ def test_rows_behind_earlier_deliveries_are_late(spark, scratch):
         start_lateness_report(spark, source, output, checkpoint, df.schema).awaitTermination()
     assert {r.visit_day: [r.n_counted, r.n_late] for r in read_lateness(spark, output).collect()} == want
     assert late and {r.arrival_no for r in read_late_rows(spark, output, df.schema).collect()} == late
+
+
+def test_waiting_catalog_files_are_counted_together(spark, scratch):
+    source, output, checkpoint = (os.path.join(scratch, n) for n in ("in", "counts", "checkpoint"))
+    rows = spark.range(60).selectExpr("'REXX' language", "timestamp_ntz'2024-01-01 10:00:00' visit_date", "id length_bytes")
+    for _ in range(2):
+        rows.repartition(6).write.mode("append").parquet(source)
+        start_catalog_counts(spark, source, output, checkpoint).awaitTermination()
+    assert [tuple(r) for r in read_counts(spark, output).collect()] == [("REXX", dt.date(2024, 1, 1), 120, 3540)]
+    assert len(os.listdir(output)) == 2
