@@ -8,10 +8,13 @@ import os
 from collections import Counter
 
 import pytest
+from conftest import data_dir, multiset
 
+from corpusforge.plans.catalog_ingest import ingest_catalog
 from corpusforge.schema import CORPUS_SCHEMA
 from corpusforge.sources import published
-from corpusforge.streaming.catalog_stream import read_counts, start_catalog_counts
+from corpusforge.sources.tables import read_blob_store, read_catalog
+from corpusforge.streaming.catalog_stream import read_counts, read_ingest_output, start_catalog_counts, start_catalog_ingest
 from corpusforge.streaming.lateness import read_late_rows, read_lateness, start_lateness_report
 from corpusforge.streaming.publish_stream import read_faulty_files, start_publish_stream
 
@@ -107,3 +110,12 @@ def test_waiting_catalog_files_are_counted_together(spark, scratch):
         start_catalog_counts(spark, source, output, checkpoint).awaitTermination()
     assert [tuple(r) for r in read_counts(spark, output).collect()] == [("REXX", dt.date(2024, 1, 1), 120, 3540)]
     assert len(os.listdir(output)) == 2
+
+
+def test_waiting_catalog_files_are_ingested_with_one_pass_over_the_store(spark, scratch):
+    source, output, checkpoint = (os.path.join(scratch, n) for n in ("in", "rows", "checkpoint"))
+    catalog, blobs = read_catalog(spark, data_dir("sf0.001")), read_blob_store(spark, data_dir("sf0.001"))
+    catalog.repartition(6).write.parquet(source)
+    start_catalog_ingest(spark, source, blobs, output, checkpoint).awaitTermination()
+    assert multiset(read_ingest_output(spark, output).collect()) == multiset(ingest_catalog(catalog, blobs).collect())
+    assert os.listdir(output) == ["batch_id=0"]
